@@ -22,8 +22,8 @@ from shopfloor.functions.columns import (
 )
 from shopfloor.operators import profiling
 from shopfloor.operators.quantiles import approx_quantile, exact_quantile
-from shopfloor.session import materialize
-from shopfloor.sources import tables
+from shopfloor.session import materialize, new_work_dir
+from shopfloor.sources import csv_files, tables
 
 HOME_COUNTRY = "United Kingdom"
 TOP_FRACTION = 0.75
@@ -260,3 +260,21 @@ def run_customer_distinct_counts_approx(spark: SparkSession, tables_dir: str) ->
         F.greatest(F.col("Frequency"), F.lit(1)).cast("bigint").alias("Frequency"),
         F.greatest(F.col("DistinctProducts"), F.lit(1)).cast("bigint").alias("DistinctProducts"),
     )
+
+
+def rfm_csv_handoff(rfm: DataFrame, path: str) -> DataFrame:
+    """Hand the customer table to the modelling stage as a headed CSV folder (replacing
+    any earlier one) and read it back with the 7 declared column types."""
+    return csv_files.round_trip(rfm, path, schemas.CUSTOMER_RFM)
+
+
+def run_rfm_csv_handoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm_csv_handoff(run_customer_rfm(spark, tables_dir), new_work_dir(spark, "customer-rfm-csv"))
+
+
+def run_customer_rfm_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the customer table sheet by sheet into fresh stored state."""
+    from shopfloor.streaming.incremental import customer_rfm_incremental
+
+    state = new_work_dir(spark, "customer-rfm-incremental")
+    return customer_rfm_incremental(spark, tables.invoice_lines(spark, tables_dir), state)

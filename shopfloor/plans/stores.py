@@ -16,8 +16,8 @@ from shopfloor.functions.columns import flag, nan_to_null, row_sum
 from shopfloor.operators import profiling
 from shopfloor.operators.fill import forward_fill_by_period
 from shopfloor.operators.quantiles import approx_quantile, exact_quantile
-from shopfloor.session import materialize
-from shopfloor.sources import tables
+from shopfloor.session import materialize, new_work_dir
+from shopfloor.sources import csv_files, tables
 
 TOP_FRACTION = 0.75
 MARKDOWN_PREFIX = "MarkDown"
@@ -210,3 +210,25 @@ def run_store_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_preview_store_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.preview(run_store_week_features(spark, tables_dir), ["Store", "Date", "Dept", "Weekly_Sales"])
+
+
+def read_store_csv(spark: SparkSession, csv_dir: str, null_value: str = "NA") -> DataFrame:
+    """The joined store rows from three headed CSV folders or files
+    (``<csv_dir>/<table>.csv``), read with the declared schemas; ``NA`` and empty fields
+    are missing values."""
+    read = {
+        name: csv_files.read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schemas.INPUTS[name], null_value)
+        for name in ("weekly_dept_sales", "store_profiles", "store_conditions")
+    }
+    return enrich_store_sales(read["weekly_dept_sales"], read["store_profiles"], read["store_conditions"])
+
+
+def feature_csv_handoff(features: DataFrame, path: str) -> DataFrame:
+    """Hand the feature table to the modelling stage as a headed CSV folder (replacing
+    any earlier one) and read it back with the 21 declared column types."""
+    return csv_files.round_trip(features, path, schemas.STORE_WEEK_FEATURES)
+
+
+def run_feature_csv_handoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "store-week-features-csv")
+    return feature_csv_handoff(run_store_week_features(spark, tables_dir), path)

@@ -1,0 +1 @@
+"""Streaming and incremental versions of the customer and store jobs."""
