@@ -60,9 +60,3 @@ def plus_one_day(c: str | Column) -> Column:
 
 def round_half_even(c: str | Column, digits: int) -> Column:
     return F.bround(col(c), digits)
-
-
-def first_in_order(value: str | Column, order: str | Column) -> Column:
-    """Aggregate: the value of the row with the smallest ``order`` among non-NULL values."""
-    v = col(value)
-    return F.min_by(v, F.when(v.isNotNull(), col(order)))

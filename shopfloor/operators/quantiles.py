@@ -42,87 +42,119 @@ def _attach(data: DataFrame, per_group: DataFrame, keys: list[str], grouped: boo
     return data.join(per_group if grouped else F.broadcast(per_group), keys)
 
 
-def exact_quantile(
+def exact_quantiles(
     df: DataFrame,
     value: str,
+    fractions: dict[str, float],
     by: Sequence[str] = (),
-    fraction: float = 0.75,
-    out: str = "q",
     rows: str = "rows",
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """One row per group with the group's row count and its exact linear quantile.
+    """One row per group: its row count and one exact linear quantile per entry of
+    ``fractions`` (output column name -> fraction), all from the same three passes.
 
     NULL values are not counted. ``accuracy`` sets the sketch size; larger values make
-    the bracket, and so the slice that is sorted, narrower.
+    the brackets, and so the slices that are sorted, narrower.
     """
-    if not 0.0 <= fraction <= 1.0:
-        raise ValueError("fraction must lie in [0, 1]")
+    names = list(fractions)
+    for f in fractions.values():
+        if not 0.0 <= f <= 1.0:
+            raise ValueError("fractions must lie in [0, 1]")
+    grouped = bool(by)
     data, keys = _grouping(df.select(*by, F.col(value).alias("_v")), by)
     data = data.filter(F.col("_v").isNotNull())
 
     margin = 3.0 / accuracy
-    lo_frac, hi_frac = max(0.0, fraction - margin), min(1.0, fraction + margin)
-    brackets = (
-        data.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx("_v", [lo_frac, hi_frac], accuracy).alias("_b"),
-        )
-        .withColumn("_p", F.lit(fraction) * (F.col("_n") - 1))
-        .select(
-            *keys,
-            "_n",
-            "_p",
-            F.floor("_p").alias("_k0"),
-            F.ceil("_p").alias("_k1"),
-            F.col("_b")[0].alias("_lo"),
-            F.col("_b")[1].alias("_hi"),
-        )
+    percentages = []
+    for name in names:
+        f = fractions[name]
+        percentages += [max(0.0, f - margin), min(1.0, f + margin)]
+    sketch = data.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", percentages, accuracy).alias("_b")
     )
+    bracket_cols = []
+    for i, name in enumerate(names):
+        p = F.lit(fractions[name]) * (F.col("_n") - 1)
+        bracket_cols += [
+            p.alias(f"_p{i}"),
+            F.floor(p).alias(f"_k0_{i}"),
+            F.ceil(p).alias(f"_k1_{i}"),
+            F.col("_b")[2 * i].alias(f"_lo{i}"),
+            F.col("_b")[2 * i + 1].alias(f"_hi{i}"),
+        ]
+    brackets = sketch.select(*keys, "_n", *bracket_cols)
 
     # Check each bracket: it must start at or before rank k0 and end after rank k1.
-    checked = (
-        _attach(data, brackets.select(*keys, "_lo", "_hi"), keys, bool(by))
-        .groupBy(*keys)
-        .agg(
-            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-            F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
+    bounds = [c for i in range(len(names)) for c in (f"_lo{i}", f"_hi{i}")]
+    counts = []
+    for i in range(len(names)):
+        counts += [
+            F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}"),
+            F.count_if(F.col("_v") <= F.col(f"_hi{i}")).alias(f"_upto{i}"),
+        ]
+    checked = _attach(data, brackets.select(*keys, *bounds), keys, grouped).groupBy(*keys).agg(*counts)
+    plan_cols = []
+    for i in range(len(names)):
+        ok = (F.col(f"_below{i}") <= F.col(f"_k0_{i}")) & (F.col(f"_upto{i}") >= F.col(f"_k1_{i}") + 1)
+        plan_cols += [
+            F.col(f"_p{i}"),
+            F.col(f"_k0_{i}"),
+            F.col(f"_k1_{i}"),
+            F.when(ok, F.col(f"_lo{i}")).alias(f"_lo{i}"),
+            F.when(ok, F.col(f"_hi{i}")).alias(f"_hi{i}"),
+            F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0)).alias(f"_base{i}"),
+        ]
+    plan = brackets.join(checked, keys).select(*keys, "_n", *plan_cols)
+
+    # Tag every value with the brackets it falls in; only those slices are ranked.
+    inside = [
+        F.when(
+            (F.col(f"_lo{i}").isNull() | (F.col("_v") >= F.col(f"_lo{i}")))
+            & (F.col(f"_hi{i}").isNull() | (F.col("_v") <= F.col(f"_hi{i}"))),
+            F.lit(i),
         )
+        for i in range(len(names))
+    ]
+    per_bracket = [
+        F.struct(F.col(f"_base{i}").alias("base"), F.col(f"_k0_{i}").alias("k0"), F.col(f"_k1_{i}").alias("k1"))
+        for i in range(len(names))
+    ]
+    tagged = (
+        _attach(data, plan.select(*keys, *[c for i in range(len(names)) for c in (f"_lo{i}", f"_hi{i}", f"_base{i}", f"_k0_{i}", f"_k1_{i}")]), keys, grouped)
+        .withColumn("_i", F.explode(F.filter(F.array(*inside), lambda x: x.isNotNull())))
+        .withColumn("_r", F.array(*per_bracket)[F.col("_i")])
     )
-    plan = (
-        brackets.join(checked, keys)
-        .withColumn("_ok", (F.col("_below") <= F.col("_k0")) & (F.col("_upto") >= F.col("_k1") + 1))
-        .select(
-            *keys,
-            "_n",
-            "_p",
-            "_k0",
-            "_k1",
-            F.when(F.col("_ok"), F.col("_lo")).alias("_lo"),
-            F.when(F.col("_ok"), F.col("_hi")).alias("_hi"),
-            F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_base"),
-        )
-    )
-
-    inside = _attach(data, plan.select(*keys, "_lo", "_hi", "_base", "_k0", "_k1"), keys, bool(by)).filter(
-        (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
-        & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
-    )
-    rank = F.col("_base") + F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - 1
+    rank = F.col("_r.base") + F.row_number().over(Window.partitionBy(*keys, "_i").orderBy("_v")) - 1
     picked = (
-        inside.withColumn("_rank", rank)
-        .filter((F.col("_rank") == F.col("_k0")) | (F.col("_rank") == F.col("_k1")))
-        .groupBy(*keys)
+        tagged.select(*keys, "_i", "_v", "_r", rank.alias("_rank"))
+        .filter((F.col("_rank") == F.col("_r.k0")) | (F.col("_rank") == F.col("_r.k1")))
+        .groupBy(*keys, "_i")
         .agg(F.min("_v").alias("_v0"), F.max("_v").alias("_v1"))
+        .groupBy(*keys)
+        .pivot("_i", list(range(len(names))))
+        .agg(F.first("_v0").alias("v0"), F.first("_v1").alias("v1"))
     )
-    frac = F.col("_p") - F.col("_k0")
-    result = plan.select(*keys, "_n", "_p", "_k0").join(picked, keys).select(
-        *keys,
-        F.col("_n").alias(rows),
-        (F.col("_v0") + frac * (F.col("_v1") - F.col("_v0"))).alias(out),
-    )
-    return result.drop(_GROUP) if not by else result
+    result = plan.join(picked, keys)
+    outs = []
+    for i, name in enumerate(names):
+        frac = F.col(f"_p{i}") - F.col(f"_k0_{i}")
+        v0, v1 = F.col(f"{i}_v0"), F.col(f"{i}_v1")
+        outs.append((v0 + frac * (v1 - v0)).alias(name))
+    result = result.select(*keys, F.col("_n").alias(rows), *outs)
+    return result if grouped else result.drop(_GROUP)
+
+
+def exact_quantile(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    fraction: float = 0.75,
+    out: str = "q",
+    rows: str = "rows",
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """One row per group with the group's row count and its exact linear quantile."""
+    return exact_quantiles(df, value, {out: fraction}, by, rows, accuracy)
 
 
 def approx_quantile(

@@ -14,14 +14,13 @@ from shopfloor import schemas
 from shopfloor.functions.columns import (
     elapsed_whole_days,
     exact_sum,
-    first_in_order,
     flag,
     nan_to_null,
     plus_one_day,
     starts_with,
 )
 from shopfloor.operators import profiling
-from shopfloor.operators.quantiles import approx_quantile, exact_quantile
+from shopfloor.operators.quantiles import approx_quantile, exact_quantile, exact_quantiles
 from shopfloor.session import materialize, new_work_dir
 from shopfloor.sources import csv_files, tables
 
@@ -50,12 +49,25 @@ def reject_reason(lines: DataFrame | None = None):
     )
 
 
+def keep_line():
+    """The cleaning rules as one conjunction, which the Parquet scan can use to skip data.
+    Equivalent to ``reject_reason().isNull()``."""
+    return (
+        (F.col("Invoice").isNull() | ~F.col("Invoice").startswith("C"))
+        & F.col("CustomerID").isNotNull()
+        & ~F.isnan("CustomerID")
+        & (F.col("Quantity") > 0)
+        & (F.col("Price") > 0)
+        & ~F.isnan("Price")
+    )
+
+
 def clean_transactions(lines: DataFrame) -> DataFrame:
     """Real purchase lines, with an integer customer id and the line total.
 
     One narrow stage: a filter and two projections, no shuffle. Repeated lines stay.
     """
-    kept = lines.filter(reject_reason().isNull())
+    kept = lines.filter(keep_line())
     return kept.select(
         *[
             F.col("CustomerID").cast("bigint").alias("CustomerID") if c == "CustomerID" else F.col(c)
@@ -82,22 +94,40 @@ def rfm_snapshot(clean: DataFrame) -> DataFrame:
     ).withColumn("snapshot", plus_one_day("latest_purchase"))
 
 
+def first_country(clean: DataFrame) -> DataFrame:
+    """Per customer: the first line (smallest ``line_no``) with a country, and that country.
+
+    Lines are first reduced to (customer, country) pairs with their first line, in a hash
+    aggregate; only those few pairs per customer reach the final pick.
+    """
+    return (
+        clean.filter(F.col("Country").isNotNull())
+        .groupBy("CustomerID", "Country")
+        .agg(F.min("line_no").alias("first_line"))
+        .groupBy("CustomerID")
+        .agg(F.min("first_line").alias("first_line"), F.min_by("Country", "first_line").alias("Country"))
+    )
+
+
 def customer_rollup(clean: DataFrame) -> DataFrame:
     """Per customer: lines, latest purchase, distinct invoices and products, exact spend
     and the first non-NULL country in source order.
 
-    Spark splits the two distinct counts into a shuffle on (customer, invoice) and
-    (customer, product), so a customer with a large share of lines is spread over many
-    tasks; the final per-customer step only adds up pre-aggregated counts.
+    The counts, maximum and sum run as one hash aggregate. Spark splits the two distinct
+    counts into a shuffle on (customer, invoice) and (customer, product), so a customer
+    with a large share of lines is spread over many tasks; the final per-customer step
+    only adds up pre-aggregated counts. The country comes from a second, pre-aggregated
+    pass and is joined on the customer key.
     """
-    return clean.groupBy("CustomerID").agg(
+    totals = clean.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("lines"),
         F.max("InvoiceDate").alias("last_purchase"),
         F.count_distinct("Invoice").alias("Frequency"),
         exact_sum("LineTotal").alias("Monetary"),
         F.count_distinct("StockCode").alias("DistinctProducts"),
-        F.min(F.when(F.col("Country").isNotNull(), F.col("line_no"))).alias("first_line"),
-        first_in_order("Country", "line_no").alias("Country"),
+    )
+    return totals.join(first_country(clean), "CustomerID", "left").select(
+        "CustomerID", "lines", "last_purchase", "Frequency", "Monetary", "DistinctProducts", "first_line", "Country"
     )
 
 
@@ -149,6 +179,45 @@ def customer_model_input(rfm: DataFrame) -> DataFrame:
     )
 
 
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def _quartile_score(value: str, higher_is_better: bool):
+    """1-4 from the column's exact quartiles; a value on a boundary takes the lower band."""
+    v = F.col(value)
+    bands = (
+        F.when(v <= F.col(f"{value}_q25"), 1)
+        .when(v <= F.col(f"{value}_q50"), 2)
+        .when(v <= F.col(f"{value}_q75"), 3)
+        .otherwise(4)
+    )
+    return (bands if higher_is_better else F.lit(5) - bands).cast("int")
+
+
+def rfm_segments(rfm: DataFrame) -> DataFrame:
+    """Classic RFM scoring: each customer gets 1-4 for recency (recent is better),
+    frequency and spend from the exact quartiles over all customers, and the three digits
+    as a segment code ("444" for the best customers)."""
+    cuts = None
+    for column in ("Recency", "Frequency", "Monetary"):
+        q = exact_quantiles(rfm, column, {f"{column}_{k}": f for k, f in QUARTILES.items()}).drop("rows")
+        cuts = q if cuts is None else cuts.crossJoin(q)
+    scored = rfm.crossJoin(F.broadcast(cuts)).select(
+        "CustomerID",
+        "Recency",
+        "Frequency",
+        "Monetary",
+        _quartile_score("Recency", higher_is_better=False).alias("R"),
+        _quartile_score("Frequency", higher_is_better=True).alias("F"),
+        _quartile_score("Monetary", higher_is_better=True).alias("M"),
+    )
+    return scored.withColumn("segment", F.concat(F.col("R").cast("string"), F.col("F").cast("string"), F.col("M").cast("string")))
+
+
+def run_rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm_segments(run_customer_rfm(spark, tables_dir))
+
+
 def repeated_invoice_lines(lines: DataFrame) -> DataFrame:
     """Groups of lines equal in every column except ``line_no`` (NULL equals NULL and
     NaN equals NaN, as grouping does), with their first line and number of copies."""

@@ -165,3 +165,18 @@ SELECT CAST(InvoiceDate AS DATE) AS day, sum(LineTotal) AS revenue, count(*) AS
        count(DISTINCT Invoice) AS invoices, count(DISTINCT CustomerID) AS customers
 FROM ({CLEAN_LINES_SQL}) GROUP BY 1
 """
+
+# RFM scores 1-4 from exact quartiles (a value on a boundary takes the lower band).
+RFM_SEGMENTS_SQL = f"""
+WITH r AS ({CUSTOMER_RFM_SQL}),
+q AS (SELECT quantile_cont(Recency, 0.25) AS r1, quantile_cont(Recency, 0.5) AS r2, quantile_cont(Recency, 0.75) AS r3,
+             quantile_cont(Frequency, 0.25) AS f1, quantile_cont(Frequency, 0.5) AS f2, quantile_cont(Frequency, 0.75) AS f3,
+             quantile_cont(Monetary, 0.25) AS m1, quantile_cont(Monetary, 0.5) AS m2, quantile_cont(Monetary, 0.75) AS m3
+      FROM r),
+s AS (SELECT CustomerID, Recency, Frequency, Monetary,
+             5 - CASE WHEN Recency <= r1 THEN 1 WHEN Recency <= r2 THEN 2 WHEN Recency <= r3 THEN 3 ELSE 4 END AS R,
+             CASE WHEN Frequency <= f1 THEN 1 WHEN Frequency <= f2 THEN 2 WHEN Frequency <= f3 THEN 3 ELSE 4 END AS F,
+             CASE WHEN Monetary <= m1 THEN 1 WHEN Monetary <= m2 THEN 2 WHEN Monetary <= m3 THEN 3 ELSE 4 END AS M
+      FROM r, q)
+SELECT *, CAST(R AS VARCHAR) || CAST(F AS VARCHAR) || CAST(M AS VARCHAR) AS segment FROM s
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import EXACT_SUM_TYPE, elapsed_whole_days, flag, plus_one_day
-from shopfloor.plans.customers import TOP_FRACTION, spend_threshold
+from shopfloor.plans.customers import TOP_FRACTION, first_country, spend_threshold
 from shopfloor import schemas
 
 CUSTOMER_PART = "customers"
@@ -32,9 +32,7 @@ def batch_partials(clean: DataFrame) -> dict[str, DataFrame]:
         F.max("InvoiceDate").alias("last_purchase"),
         F.sum(F.col("LineTotal").cast(EXACT_SUM_TYPE)).alias("spend"),
         F.count(F.lit(1)).alias("lines"),
-        F.min(F.when(F.col("Country").isNotNull(), F.col("line_no"))).alias("first_line"),
-        F.min_by(F.col("Country"), F.when(F.col("Country").isNotNull(), F.col("line_no"))).alias("Country"),
-    )
+    ).join(first_country(clean), "CustomerID", "left")
     invoices = clean.filter(F.col("Invoice").isNotNull()).select("CustomerID", "Invoice").distinct()
     products = clean.filter(F.col("StockCode").isNotNull()).select("CustomerID", "StockCode").distinct()
     return {CUSTOMER_PART: per_customer, INVOICE_PAIRS: invoices, PRODUCT_PAIRS: products}
