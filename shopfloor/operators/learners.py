@@ -46,6 +46,16 @@ class NetworkSettings:
     block_size: int = 128
 
 
+def _training_partitions(df: DataFrame) -> int:
+    return max(df.sparkSession.sparkContext.defaultParallelism, 1)
+
+
+def _cached(df: DataFrame) -> DataFrame:
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def balanced_class_weights(train: DataFrame, label: str) -> DataFrame:
     """One row per class: its training rows and weight ``n / (classes * n_c)``."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("train_rows"))
@@ -80,10 +90,7 @@ def train_random_forest(
     rows = assemble(train, features).join(F.broadcast(weights), label).select(
         "features", F.col(label).cast("double").alias("_label"), "_weight"
     )
-    partitions = max(1, train.sparkSession.sparkContext.defaultParallelism)
-    rows = rows.repartition(partitions, "features", "_label").sortWithinPartitions("_label").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    rows = _cached(rows.repartition(_training_partitions(train), "features", "_label").sortWithinPartitions("_label"))
     try:
         forest = RandomForestClassifier(
             featuresCol="features",
@@ -141,9 +148,12 @@ def train_network(
     data = assemble(parted, features).select(
         "features", F.col(label).cast("double").alias("_label"), "_side"
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every optimiser iteration is a pass over the training rows: keep them cached and
+    # spread over all cores.
+    parts = _training_partitions(train)
     try:
-        fit_rows = data.filter(F.col("_side") == "train").drop("_side").persist(StorageLevel.MEMORY_AND_DISK)
-        check_rows = data.filter(F.col("_side") == "test").drop("_side").persist(StorageLevel.MEMORY_AND_DISK)
+        fit_rows = _cached(data.filter(F.col("_side") == "train").drop("_side").repartition(parts))
+        check_rows = _cached(data.filter(F.col("_side") == "test").drop("_side").repartition(parts))
         layers = [len(features), *settings.hidden, 2]
         best_model, best_score, weights, stale, done = None, -1.0, None, 0, 0
         history: list[tuple[int, int, float]] = []

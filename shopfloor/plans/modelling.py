@@ -58,7 +58,7 @@ def split_table(model_input: DataFrame, ds: Dataset) -> DataFrame:
     """The model table with a ``split`` column, written to the checkpoint folder because
     both models, the scaler and the evaluation read it, and so that model fitting starts
     from a short lineage."""
-    return materialize(stratified_split(materialize(model_input), ds.label, TEST_FRACTION, SEED))
+    return materialize(stratified_split(model_input, ds.label, TEST_FRACTION, SEED))
 
 
 def standardized(split: DataFrame, ds: Dataset) -> DataFrame:
@@ -113,7 +113,7 @@ def compare_models(
 
 
 def _store_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stores.run_store_model_input(spark, tables_dir)
+    return stores.store_model_input(materialize(stores.run_store_week_features(spark, tables_dir)))
 
 
 def _customer_input(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,24 @@ def test_scored_rows_are_the_test_side(spark, sf001):
     got = scores.collect()
     assert {r.CustomerID for r in got} == test_ids
     assert all(0.0 <= r.probability <= 1.0 and r.prediction == int(r.probability > 0.5) for r in got)
+
+
+def test_early_stopping_keeps_best_round(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shopfloor.operators.learners import train_network
+
+    ds = modelling.CUSTOMERS
+    split = modelling.split_table(customers.run_customer_model_input(spark, sf001), ds)
+    z = modelling.standardized(split, ds)
+    settings = NetworkSettings(max_iterations=80, iterations_per_round=5, patience_rounds=2)
+    fit = train_network(z.filter(F.col("split") == "train"), [f"z_{f}" for f in ds.features], ds.label, settings)
+    rounds = [r for r, _, _ in fit.history]
+    iterations = [i for _, i, _ in fit.history]
+    scores = [s for _, _, s in fit.history]
+    assert rounds == list(range(1, len(rounds) + 1))
+    assert iterations == [5 * r for r in rounds] and iterations[-1] <= 80
+    best = scores[fit.best_round - 1]
+    assert all(s <= best + settings.min_gain for s in scores)
+    # training stopped either at the limit or after `patience_rounds` rounds without gain
+    assert iterations[-1] == 80 or len(rounds) - fit.best_round == settings.patience_rounds
