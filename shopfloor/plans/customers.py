@@ -150,18 +150,23 @@ def spend_threshold(rfm: DataFrame, fraction: float = TOP_FRACTION) -> DataFrame
     return exact_quantile(rfm, "Monetary", fraction=fraction, out="threshold", rows="customers")
 
 
-def customer_rfm(clean: DataFrame, fraction: float = TOP_FRACTION, materialize_rollup: bool = True) -> DataFrame:
-    """One labelled row per customer (CustomerID, Recency, Frequency, Monetary,
-    DistinctProducts, Country, HighValue).
+def customer_table(clean: DataFrame, materialize_rollup: bool = True) -> DataFrame:
+    """One unlabelled row per customer (CustomerID, Recency, Frequency, Monetary,
+    DistinctProducts, Country).
 
-    The roll-up is one row per customer and is read by the threshold passes and the
-    labelling, so it is written to the checkpoint folder once rather than recomputed.
+    The table is read by several passes (thresholds, labels, summaries), so by default it
+    is written to the checkpoint folder once rather than recomputed.
     """
     rollup = with_recency(customer_rollup(clean), rfm_snapshot(clean)).select(
         "CustomerID", "Recency", "Frequency", "Monetary", "DistinctProducts", "Country"
     )
-    if materialize_rollup:
-        rollup = materialize(rollup)
+    return materialize(rollup) if materialize_rollup else rollup
+
+
+def customer_rfm(clean: DataFrame, fraction: float = TOP_FRACTION, materialize_rollup: bool = True) -> DataFrame:
+    """One labelled row per customer (CustomerID, Recency, Frequency, Monetary,
+    DistinctProducts, Country, HighValue)."""
+    rollup = customer_table(clean, materialize_rollup)
     labelled = label_top(rollup, "Monetary", "HighValue", spend_threshold(rollup, fraction))
     return labelled.select(*[f.name for f in schemas.CUSTOMER_RFM.fields])
 
@@ -276,7 +281,7 @@ def run_customer_first_country(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_spend_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spend_threshold(run_customer_rfm(spark, tables_dir))
+    return spend_threshold(customer_table(_clean(spark, tables_dir)))
 
 
 def run_customer_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,11 +289,13 @@ def run_customer_class_balance(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_rfm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.describe(run_customer_rfm(spark, tables_dir), ["Recency", "Frequency", "Monetary"])
+    return profiling.describe(customer_table(_clean(spark, tables_dir)), ["Recency", "Frequency", "Monetary"])
 
 
 def run_rfm_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.describe(run_customer_rfm(spark, tables_dir), ["Recency", "Frequency", "Monetary"], approximate=True)
+    return profiling.describe(
+        customer_table(_clean(spark, tables_dir)), ["Recency", "Frequency", "Monetary"], approximate=True
+    )
 
 
 def run_customer_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,12 +312,12 @@ def run_repeated_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_spend_threshold_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_quantile(
-        run_customer_rfm(spark, tables_dir), "Monetary", fraction=TOP_FRACTION, out="threshold", rows="customers"
+        customer_table(_clean(spark, tables_dir)), "Monetary", fraction=TOP_FRACTION, out="threshold", rows="customers"
     )
 
 
 def run_high_value_labels_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rfm = run_customer_rfm(spark, tables_dir).select("CustomerID", "Monetary")
+    rfm = customer_table(_clean(spark, tables_dir)).select("CustomerID", "Monetary")
     threshold = approx_quantile(rfm, "Monetary", fraction=TOP_FRACTION, out="threshold", rows="customers")
     return label_top(rfm, "Monetary", "HighValue", threshold)
 

@@ -53,8 +53,10 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 
 
 def positive_sales(enriched: DataFrame) -> DataFrame:
-    """Rows with positive weekly sales; zero, negative, NULL and NaN sales go."""
-    return nan_as_null(enriched).filter(F.col("Weekly_Sales") > 0)
+    """Rows with positive weekly sales; zero, negative, NULL and NaN sales go. Written as a
+    plain comparison (NaN compares above every number in Spark, hence the second test) so
+    the Parquet scan can skip row groups with it."""
+    return nan_as_null(enriched.filter((F.col("Weekly_Sales") > 0) & ~F.isnan("Weekly_Sales")))
 
 
 def clean_store_sales(enriched: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,11 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run of a job."""
+    """A fresh folder under the checkpoint root for one run of a job, created and marked
+    as this library's own output so the job may replace what it writes there."""
+    from shopfloor.sources.outputs import make_own_dir
+
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
+    make_own_dir(spark, path)
     return path
 
 

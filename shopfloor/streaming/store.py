@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.sources.outputs import write_parquet
+
 _DONE = T.StructType([T.StructField("batch", T.StringType()), T.StructField("note", T.StringType())])
 
 
@@ -24,7 +26,7 @@ class BatchStore:
         return f"{self.root}/{table}"
 
     def write(self, table: str, batch: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self._path(table)}/batch={batch}")
+        write_parquet(df, f"{self._path(table)}/batch={batch}")
 
     def mark_done(self, batch: str, note: str = "") -> None:
         self.spark.createDataFrame([(batch, note)], _DONE).coalesce(1).write.mode("append").parquet(
@@ -48,7 +50,7 @@ class BatchStore:
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        write_parquet(df, path)
         return self.spark.read.parquet(path)
 
     def published(self, name: str) -> DataFrame:

@@ -121,3 +121,21 @@ def test_declared_schema_mismatch_fails(spark):
     )
     with pytest.raises(tables.SchemaMismatch, match="Size"):
         tables.store_profiles(spark, folder)
+
+
+def test_outputs_replace_only_their_own_folders(spark):
+    from shopfloor.sources.outputs import OutputInUse, write_parquet
+
+    root = tempfile.mkdtemp(prefix="outputs-")
+    foreign = os.path.join(root, "someone_elses")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as fh:
+        fh.write("not ours")
+    df = spark.range(3)
+    with pytest.raises(OutputInUse):
+        write_parquet(df, foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    ours = os.path.join(root, "ours")
+    write_parquet(df, ours)
+    write_parquet(spark.range(5), ours)
+    assert spark.read.parquet(ours).count() == 5
