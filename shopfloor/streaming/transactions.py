@@ -87,37 +87,18 @@ def clean_transactions_stream(
 # ---------------------------------------------------------------------------
 
 _DAY_TOTALS = T.StructType([
-    T.StructField("day", T.DateType()),
     T.StructField("revenue", EXACT_SUM_TYPE),
     T.StructField("lines", T.LongType()),
 ])
-_DAY_PAIRS = {
-    "day_invoices": T.StructType([T.StructField("day", T.DateType()), T.StructField("Invoice", T.StringType())]),
-    "day_customers": T.StructType([T.StructField("day", T.DateType()), T.StructField("CustomerID", T.LongType())]),
-}
-
-
-def daily_revenue_from_state(store: BatchStore) -> DataFrame:
-    totals = store.read("day_totals", _DAY_TOTALS).groupBy("day").agg(
-        F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").alias("lines")
-    )
-    invoices = store.read("day_invoices", _DAY_PAIRS["day_invoices"]).groupBy("day").agg(
-        F.count_distinct("Invoice").alias("invoices")
-    )
-    customers = store.read("day_customers", _DAY_PAIRS["day_customers"]).groupBy("day").agg(
-        F.count_distinct("CustomerID").alias("customers")
-    )
-    return (
-        totals.join(invoices, "day", "left")
-        .join(customers, "day", "left")
-        .select(
-            "day",
-            "revenue",
-            "lines",
-            F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
-            F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
-        )
-    )
+_DAY_INVOICES = T.StructType([T.StructField("Invoice", T.StringType())])
+_DAY_CUSTOMERS = T.StructType([T.StructField("CustomerID", T.LongType())])
+DAILY_REVENUE = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("revenue", T.DoubleType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("invoices", T.LongType()),
+    T.StructField("customers", T.LongType()),
+])
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
@@ -130,6 +111,98 @@ def daily_revenue(clean: DataFrame) -> DataFrame:
     )
 
 
+class DailyRevenueState:
+    """Per-day partials laid out by calendar month as ``<table>/month=<m>/batch=<id>``.
+
+    A batch writes only the months it holds (one file per month, replacing its own
+    partitions if it runs again) and then recomputes and republishes only the days of
+    those months, reading the partials of those months alone. The work per batch
+    therefore follows the batch and the history of the months it touches, not the whole
+    history; late lines simply touch an earlier month.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ledger = BatchStore(spark, f"{self.root}/ledger")
+
+    def _write(self, table: str, df: DataFrame) -> None:
+        (
+            df.repartition("month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "batch")
+            .parquet(f"{self.root}/{table}")
+        )
+
+    def _read(self, table: str, schema: T.StructType, months: list) -> DataFrame:
+        full = T.StructType(list(schema.fields) + [
+            T.StructField("day", T.DateType()),
+            T.StructField("month", T.StringType()),
+            T.StructField("batch", T.StringType()),
+        ])
+        done = self.ledger.done()
+        df = self.spark.read.schema(full).option("basePath", f"{self.root}/{table}").parquet(
+            *[f"{self.root}/{table}/month={m}" for m in months]
+        )
+        return df.filter(F.col("batch").isin(done))
+
+    def record(self, clean: DataFrame, batch: str) -> list:
+        day = (
+            clean.withColumn("day", F.to_date("InvoiceDate"))
+            .withColumn("month", F.date_format("InvoiceDate", "yyyy-MM"))
+            .withColumn("batch", F.lit(batch))
+        )
+        totals = day.groupBy("day", "month", "batch").agg(
+            F.sum(F.col("LineTotal").cast(EXACT_SUM_TYPE)).alias("revenue"), F.count(F.lit(1)).alias("lines")
+        )
+        self._write("day_totals", totals)
+        self._write(
+            "day_invoices",
+            day.filter(F.col("Invoice").isNotNull()).select("Invoice", "day", "month", "batch").distinct(),
+        )
+        self._write("day_customers", day.select("CustomerID", "day", "month", "batch").distinct())
+        self.ledger.mark_done(batch)
+        # The months of one batch: a short list, as a batch spans a bounded range of dates.
+        return sorted(r.month for r in totals.select("month").distinct().collect())
+
+    def refresh(self, months: list) -> None:
+        if not months:
+            return
+        totals = self._read("day_totals", _DAY_TOTALS, months).groupBy("day").agg(
+            F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").alias("lines")
+        )
+        invoices = self._read("day_invoices", _DAY_INVOICES, months).groupBy("day").agg(
+            F.count_distinct("Invoice").alias("invoices")
+        )
+        customers = self._read("day_customers", _DAY_CUSTOMERS, months).groupBy("day").agg(
+            F.count_distinct("CustomerID").alias("customers")
+        )
+        rows = (
+            totals.join(invoices, "day", "left")
+            .join(customers, "day", "left")
+            .select(
+                "revenue",
+                "lines",
+                F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
+                F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+                "day",
+                F.date_format("day", "yyyy-MM").alias("month"),
+            )
+        )
+        rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "month"
+        ).parquet(f"{self.root}/published")
+
+    def published(self) -> DataFrame:
+        schema = T.StructType(list(DAILY_REVENUE.fields) + [T.StructField("month", T.StringType())])
+        try:
+            df = self.spark.read.schema(schema).parquet(f"{self.root}/published")
+        except Exception:
+            df = self.spark.createDataFrame([], schema)
+        return df.select(*[f.name for f in DAILY_REVENUE.fields])
+
+
 def daily_revenue_stream(
     spark: SparkSession,
     source_dir: str,
@@ -138,29 +211,17 @@ def daily_revenue_stream(
 ) -> DataFrame:
     """Revenue, lines, invoices and customers per calendar day, kept current as lines
     arrive. Day partials are never dropped, so a line dated 30 days (or any time) before
-    the latest seen line still updates its day."""
-    store = BatchStore(spark, f"{state_dir}/state")
+    the latest seen line still updates its day; each batch refreshes only its own days."""
+    state = DailyRevenueState(spark, f"{state_dir}/state")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_transactions(batch).withColumn("day", F.to_date("InvoiceDate"))
-        bid = str(batch_id)
-        store.write(
-            "day_totals",
-            bid,
-            clean.groupBy("day").agg(
-                F.sum(F.col("LineTotal").cast(EXACT_SUM_TYPE)).alias("revenue"), F.count(F.lit(1)).alias("lines")
-            ),
-        )
-        store.write("day_invoices", bid, clean.filter(F.col("Invoice").isNotNull()).select("day", "Invoice").distinct())
-        store.write("day_customers", bid, clean.select("day", "CustomerID").distinct())
-        store.mark_done(bid)
-        store.publish("daily_revenue", daily_revenue_from_state(store))
+        state.refresh(state.record(clean_transactions(batch), f"{batch_id:08d}"))
 
     lines = read_line_stream(spark, source_dir, files_per_batch)
     _run(
         lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{state_dir}/_checkpoints/daily")
     )
-    return daily_revenue_from_state(store)
+    return state.published()
 
 
 # ---------------------------------------------------------------------------

@@ -30,6 +30,7 @@ def test_no_python_and_partitioned_windows(spark, sf0001, run):
 
 
 def test_filters_reach_the_scan(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     sales_plan = _plan(stores.run_clean_store_sales(spark, sf0001))
     assert "GreaterThan(Weekly_Sales,0.0)" in sales_plan
     lines_plan = _plan(customers.run_clean_transactions(spark, sf0001))
