@@ -27,10 +27,12 @@ def expected_quotas(counts: dict[int, int], test_fraction=0.25):
 
 def test_seven_negatives_three_positives(spark):
     df = spark.createDataFrame([(i, 1 if i < 3 else 0) for i in range(10)], "id long, y int")
-    sides = {(r.y, r.split) for r in stratified_split(df, "y").collect()}
-    counts = stratified_split(df, "y").groupBy("y", "split").count().collect()
-    assert {(r.y, r.split): r["count"] for r in counts} == {(0, "train"): 5, (0, "test"): 2, (1, "train"): 2, (1, "test"): 1}
-    assert sides
+    rows = stratified_split(df, "y").collect()
+    counts = {}
+    for r in rows:
+        counts[(r.y, r.split)] = counts.get((r.y, r.split), 0) + 1
+    assert counts == {(0, "train"): 5, (0, "test"): 2, (1, "train"): 2, (1, "test"): 1}
+    assert sorted(r.id for r in rows) == list(range(10))
 
 
 @settings(max_examples=10, deadline=None)
