@@ -46,8 +46,18 @@ class NetworkSettings:
     block_size: int = 128
 
 
+ROWS_PER_TRAINING_PARTITION = 10_000
+
+
 def _training_partitions(df: DataFrame) -> int:
-    return max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    """Partitions for training rows: one per 10,000 rows, at most four per core.
+
+    The forest and the network depend on how rows are spread over partitions, so the
+    count follows the data rather than the cluster wherever the data is small enough;
+    large inputs get all the parallelism the cluster has."""
+    rows = df.count()
+    cap = 4 * max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    return max(1, min(math.ceil(rows / ROWS_PER_TRAINING_PARTITION), cap))
 
 
 def _cached(df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopfloor import schemas
 from shopfloor.operators.encoding import standardize
@@ -32,7 +33,8 @@ from shopfloor.operators.learners import (
 )
 from shopfloor.operators.split import stratified_split
 from shopfloor.plans import customers, stores
-from shopfloor.session import materialize
+from shopfloor.session import materialize, new_work_dir
+from shopfloor.sources import csv_files
 
 SEED = 42
 TEST_FRACTION = 0.25
@@ -222,8 +224,19 @@ def model_comparison(
     return store_results.unionByName(customer_results), store_importance, customer_importance
 
 
+RESULTS_SCHEMA = T.StructType(
+    [T.StructField("dataset", T.StringType()), T.StructField("model", T.StringType())]
+    + [T.StructField(m, T.DoubleType()) for m in RESULT_COLUMNS[2:]]
+)
+
+
 def run_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_comparison(spark, tables_dir)[0]
+    """The whole comparison job into a fresh folder: results and both importance tables
+    written; returns the results table as written."""
+    from shopfloor.plans.jobs import model_comparison_job
+
+    report = model_comparison_job(spark, tables_dir, new_work_dir(spark, "model-comparison"))
+    return csv_files.read_csv(spark, report.outputs["results"], RESULTS_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -67,3 +67,11 @@ def test_early_stopping_keeps_best_round(spark, sf001):
     assert all(s <= best + settings.min_gain for s in scores)
     # training stopped either at the limit or after `patience_rounds` rounds without gain
     assert iterations[-1] == 80 or len(rounds) - fit.best_round == settings.patience_rounds
+
+
+def test_models_are_repeatable(spark, sf0001):
+    table = customers.run_customer_model_input(spark, sf0001)
+    settings = (ForestSettings(trees=15), NetworkSettings(max_iterations=20))
+    first = [tuple(r) for r in modelling.compare_models(table, modelling.CUSTOMERS, *settings)[0].collect()]
+    second = [tuple(r) for r in modelling.compare_models(table.repartition(3), modelling.CUSTOMERS, *settings)[0].collect()]
+    assert first == second
