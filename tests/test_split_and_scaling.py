@@ -80,3 +80,14 @@ def test_balanced_weights(spark):
     df = spark.createDataFrame([(0,)] * 6 + [(1,)] * 2, "y int")
     w = {r.y: r.weight for r in balanced_class_weights(df, "y").collect()}
     assert w[0] == pytest.approx(8 / 12) and w[1] == pytest.approx(2.0)
+
+
+def test_quotas_exact_with_a_large_group_of_copies(spark):
+    # one row repeated 500 times among 300 distinct rows: its copies share one hash
+    rows = [(7, 1)] * 500 + [(i, i % 2) for i in range(100, 400)]
+    df = spark.createDataFrame(rows, "id long, y int")
+    counts = {1: 500 + 150, 0: 150}
+    split = stratified_split(df, "y", bucket_bits=4).collect()
+    assert len(split) == len(rows)
+    for c, q in expected_quotas(counts).items():
+        assert sum(1 for r in split if r.y == c and r.split == "train") == q
