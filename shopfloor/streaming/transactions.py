@@ -268,7 +268,7 @@ def customer_rfm_stream(
     store = BatchStore(spark, f"{state_dir}/state")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        record_rfm_batch(store, clean_transactions(batch), str(batch_id))
+        record_rfm_batch(store, clean_transactions(batch), f"{batch_id:08d}")
         if publish_every_batch:
             store.publish("customer_rfm", rfm_from_store(store))
 
