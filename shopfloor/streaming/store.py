@@ -9,7 +9,6 @@ only recorded batches. Everything lives under the shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.sources.outputs import write_parquet
