@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.shipping import ship_by_value
 from shopfloor.llm.components import smallest_reachable
-from shopfloor.llm.tables import bound_batches, read_documents, stored
+from shopfloor.llm.tables import bound_batches, mark_likely, read_documents, stored, without
 from shopfloor.llm.words import shingle_set
 from shopfloor.session import new_work_dir
 
@@ -250,6 +250,7 @@ def find_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     members = _in_blocks(members.join(weight, "component"), "component", F.ceil(F.col("weight") / CLUSTER_BLOCK))
     members = stored(members.select("class_id", "set_key", "met"), work, "members")
     texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), "text").filter("text IS NOT NULL")
+    texts = mark_likely(texts, ["class_id"], members, "_likely").filter("_likely")
     texts = texts.join(members, "class_id").select("met", "class_id", "set_key", "text")
     components = smallest_reachable(exact_links(texts, similarity), f"{work}/components")
 
@@ -268,7 +269,8 @@ def find_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near copies, all columns as they were."""
     dropped = find_near_copies(docs, similarity).filter("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    dropped = stored(dropped, new_work_dir(docs.sparkSession, "near-copies"), "dropped")
+    return without(docs, dropped.select(F.col("_dropped").alias("doc_id")), ["doc_id"])
 
 
 def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,3 +48,36 @@ def located(docs: DataFrame, work: str | None = None) -> DataFrame:
     except AnalysisException:
         copy = stored(docs, work or new_work_dir(docs.sparkSession, "documents"), "documents")
         return copy.select("*", *place)
+
+
+#: Bits of the largest bitmap: 32 MB, whatever the size of the tables.
+_MOST_BITS = 2**28
+_BITS_A_ROW = 32768
+
+
+def mark_likely(rows: DataFrame, keys: list[str], wanted: DataFrame, mark: str) -> DataFrame:
+    """``rows`` with a boolean column ``mark``: false where the keys are surely not in ``wanted``.
+
+    The keys of ``wanted`` are hashed into a bitmap of bounded size, which every task gets.
+    Rows it rules out need not be shuffled to a join with ``wanted``; a few others are
+    marked by chance, so the join still decides. ``wanted`` should be a stored table.
+    """
+    bits = _BITS_A_ROW
+    while bits < min(_MOST_BITS, 16 * wanted.count()):
+        bits *= 2
+    slot = F.pmod(F.xxhash64(*keys), F.lit(bits))
+    part, place = (slot / _BITS_A_ROW).cast("int"), F.pmod(slot, F.lit(_BITS_A_ROW))
+    bitmap = wanted.select(part.alias("_part"), place.alias("_place")).groupBy("_part").agg(
+        F.bitmap_construct_agg("_place").alias("_bitmap")
+    )
+    marked = rows.withColumns({"_part": part, "_place": place}).join(F.broadcast(bitmap), "_part", "left")
+    byte = F.conv(F.hex(F.expr("substring(_bitmap, CAST(_place DIV 8 AS INT) + 1, 1)")), 16, 10).cast("int")
+    hit = F.coalesce(F.getbit(byte, F.pmod("_place", F.lit(8)).cast("int")) == 1, F.lit(False))
+    return marked.withColumn(mark, hit).drop("_part", "_place", "_bitmap")
+
+
+def without(rows: DataFrame, dropped: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` whose keys aren't in ``dropped``, a stored table; only rows that may be are moved."""
+    marked = mark_likely(rows, keys, dropped, "_likely")
+    doubtful = marked.filter("_likely").join(dropped, keys, "left_anti")
+    return marked.filter("NOT _likely").unionByName(doubtful).select(*rows.columns)
