@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import FILE, ROW, located, read_documents, stored
+from shopfloor.llm.tables import FILE, ROW, located, mark_likely, read_documents, stored, without
 from shopfloor.session import new_work_dir
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -70,9 +70,11 @@ def _decide(placed: DataFrame, digest: Callable[[Column], Column] | None = None)
     )
     state = update_digest_state(spark, f"{work}/arrivals", f"{work}/state")
     repeated = stored(state.filter("group_size > 1"), work, "repeated")
-    copies = arrivals.join(repeated, "digest")
+    copies = arrivals.join(repeated.select("digest"), "digest").select(FILE, ROW, "doc_id", "digest")
+    copies = stored(copies, work, "copies")
 
-    texts = rows.select(FILE, ROW, "text").join(copies.select(FILE, ROW, "doc_id", "digest"), [FILE, ROW])
+    texts = mark_likely(rows.select(FILE, ROW, "text"), [FILE, ROW], copies, "_likely").filter("_likely")
+    texts = texts.join(copies, [FILE, ROW]).select(FILE, ROW, "doc_id", "digest", "text")
     differing = texts.groupBy("digest").agg((F.min("text") != F.max("text")).alias("differ")).filter("differ")
     differing = stored(differing.select("digest"), work, "differing")
 
@@ -101,8 +103,9 @@ def _decide(placed: DataFrame, digest: Callable[[Column], Column] | None = None)
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, all columns as they were; see ``find_copies``."""
     rows = located(docs)
-    dropped = _decide(rows).filter(~F.col("kept"))
-    return rows.join(dropped.select(FILE, ROW), [FILE, ROW], "left_anti").select(*docs.columns)
+    dropped = _decide(rows).filter(~F.col("kept")).select(FILE, ROW)
+    dropped = stored(dropped, new_work_dir(docs.sparkSession, "exact-copies"), "dropped")
+    return without(rows, dropped, [FILE, ROW]).drop(FILE, ROW)
 
 
 def run_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

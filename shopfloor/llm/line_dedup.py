@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import read_documents, stored
+from shopfloor.llm.tables import join_some, read_documents, stored
 from shopfloor.session import new_work_dir
 
 #: Two 64-bit hashes name a row or a window; one alone would meet itself in a large corpus.
@@ -66,7 +66,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             concat(done.parts, array(slice(_lines, done.at + 1, s.first - done.at)))),
           done -> array_join(concat(flatten(done.parts), slice(_lines, done.at + 1, size(_lines))), '\n'))""")
     removed = F.expr("aggregate(stretches, 0L, (n, s) -> n + s.last - s.first + 1)")
-    joined = _with_row_name(docs).join(stretches, _ROW, "left")
+    joined = join_some(_with_row_name(docs), stretches, _ROW)
     joined = joined.withColumn("_lines", F.when(F.col("stretches").isNotNull(), F.split("text", "\n")))
     columns = {"text": F.when(F.col("stretches").isNull(), F.col("text")).otherwise(kept)}
     return joined.select(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import FILE, ROW, located, read_documents, stored
+from shopfloor.llm.tables import FILE, ROW, join_some, located, mark_likely, read_documents, stored
 from shopfloor.session import new_work_dir
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
@@ -133,7 +133,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = found.select("doc_id", FILE, ROW, F.col("spans").alias("base_spans"))
     if holding is None:
         return found.select("doc_id", "base_spans", F.col("base_spans").alias("spans"))
-    more = rows.join(holding, [FILE, ROW]).withColumn("spans", F.expr(f"CAST(array() AS {_SPANS})"))
+    more = mark_likely(rows, [FILE, ROW], holding, "_likely").filter("_likely").drop("_likely")
+    more = more.join(holding, [FILE, ROW]).withColumn("spans", F.expr(f"CAST(array() AS {_SPANS})"))
     more = _with_term_spans(more).select(FILE, ROW, F.col("spans").alias("more"))
     joined = found.join(more, [FILE, ROW], "left")
     every = F.when(F.col("more").isNull(), F.col("base_spans")).otherwise(F.array_sort(F.concat("base_spans", "more")))
@@ -149,7 +150,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     rows = placed.select(whole, F.coalesce("text", F.lit("")).alias("text"), FILE, ROW)
     if holding is not None:
-        rows = rows.join(holding, [FILE, ROW], "left")
+        rows = join_some(rows, holding, [FILE, ROW])
     rows = with_base_spans(rows)
     if holding is not None:
         rows = _with_term_spans(rows)

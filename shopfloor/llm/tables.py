@@ -76,8 +76,15 @@ def mark_likely(rows: DataFrame, keys: list[str], wanted: DataFrame, mark: str)
     return marked.withColumn(mark, hit).drop("_part", "_place", "_bitmap")
 
 
+def join_some(rows: DataFrame, some: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join with a stored table that few rows match; the others aren't moved."""
+    marked = mark_likely(rows, keys, some, "_likely")
+    met = marked.filter("_likely").join(some, keys, "left")
+    return met.unionByName(marked.filter("NOT _likely"), allowMissingColumns=True).drop("_likely")
+
+
 def without(rows: DataFrame, dropped: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` whose keys aren't in ``dropped``, a stored table; only rows that may be are moved."""
     marked = mark_likely(rows, keys, dropped, "_likely")
     doubtful = marked.filter("_likely").join(dropped, keys, "left_anti")
-    return marked.filter("NOT _likely").unionByName(doubtful).select(*rows.columns)
+    return marked.filter("NOT _likely").unionByName(doubtful).select(*[f"`{c}`" for c in rows.columns])
