@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from shopfloor.llm.tables import FILE, ROW, located, mark_likely, read_documents, stored, without
 from shopfloor.session import new_work_dir
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without reserving space ahead, which would outweigh small partitions.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def update_digest_state(spark: SparkSession, arrivals_dir: str, state_dir: str) -> DataFrame:
@@ -31,8 +35,9 @@ def update_digest_state(spark: SparkSession, arrivals_dir: str, state_dir: str)
     digest, group_size, keep (the id, file and row of the copy that stays). A run that was
     stopped goes on from its last finished batch.
     """
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         arrivals = spark.readStream.schema(spark.read.parquet(arrivals_dir).schema).parquet(arrivals_dir)
         seen = arrivals.groupBy("digest").agg(
@@ -41,7 +46,8 @@ def update_digest_state(spark: SparkSession, arrivals_dir: str, state_dir: str)
         stream = seen.writeStream.format("noop").outputMode("update")
         stream.option("checkpointLocation", state_dir).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before) if before else spark.conf.unset(_PROVIDER)
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
     state = spark.read.format("statestore").load(state_dir)
     return state.select("key.digest", F.col("value.count").alias("group_size"), F.col("value.max").alias("keep"))
 
