@@ -40,10 +40,11 @@ GENERALISE_BITS = 1.0
 _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string>>"
 
 
-def _with_spans(rows: DataFrame, pattern: str, kind_no: int, kind: str, valid: str) -> DataFrame:
+def _with_spans(rows: DataFrame, pattern: str, kind_no: int, kind: str, valid: str, where: str = "true") -> DataFrame:
     """Add the spans of one kind to the array column ``spans``: leftmost matches that don't
-    overlap, without those that fail ``valid``, which aren't tried again."""
-    cut = rows.withColumn("_found", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
+    overlap, without those that fail ``valid``, which aren't tried again. Only texts of rows
+    for which ``where`` holds are searched."""
+    cut = rows.withColumn("_found", F.when(F.expr(where), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
     cut = cut.withColumn("_between", F.when(F.size("_found") > 0, F.split("text", pattern, -1)))
     match = "get(_found, i)"
     spans = F.expr(f"""
@@ -112,7 +113,7 @@ def _analyse(rows: DataFrame, work: str) -> tuple[DataFrame, DataFrame | None]:
 
 def _with_term_spans(rows: DataFrame) -> DataFrame:
     for number, (kind, terms) in enumerate((("removed", "removed"), ("term", "generalised")), len(KINDS)):
-        rows = _with_spans(rows, r"\p{L}++", number, kind, f"array_contains({terms}, lower({{m}}))")
+        rows = _with_spans(rows, r"\p{L}++", number, kind, f"array_contains({terms}, lower({{m}}))", f"size({terms}) > 0")
     return rows.withColumn("spans", F.array_sort("spans"))
 
 
