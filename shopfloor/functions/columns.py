@@ -49,8 +49,10 @@ def exact_sum(c: str | Column) -> Column:
 
 
 def elapsed_whole_days(start: str | Column, end: str | Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end`` (elapsed time, not calendar days)."""
-    return F.timestamp_diff("DAY", col(start), col(end))
+    """Whole 24-hour periods from ``start`` to ``end`` (elapsed time, not calendar days).
+
+    Zone-free timestamps are subtracted as they are, so no clock change comes in between."""
+    return F.extract(F.lit("DAY"), col(end) - col(start)).cast("long")
 
 
 def plus_one_day(c: str | Column) -> Column:

@@ -46,18 +46,13 @@ class NetworkSettings:
     block_size: int = 128
 
 
-ROWS_PER_TRAINING_PARTITION = 10_000
+ROWS_PER_TRAINING_PARTITION = 4_000
 
 
 def _training_partitions(df: DataFrame) -> int:
-    """Partitions for training rows: one per 10,000 rows, at most four per core.
-
-    The forest and the network depend on how rows are spread over partitions, so the
-    count follows the data rather than the cluster wherever the data is small enough;
-    large inputs get all the parallelism the cluster has."""
-    rows = df.count()
-    cap = 4 * max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return max(1, min(math.ceil(rows / ROWS_PER_TRAINING_PARTITION), cap))
+    """Partitions for training rows. The forest and the network depend on how rows are
+    spread over partitions, so the count follows from the rows alone, not from the cluster."""
+    return max(1, math.ceil(df.count() / ROWS_PER_TRAINING_PARTITION))
 
 
 def _cached(df: DataFrame) -> DataFrame:
@@ -92,15 +87,17 @@ def train_random_forest(
 ) -> RandomForestClassificationModel:
     """Fit a class-weighted forest (balanced weights) on unscaled features.
 
-    Each split considers ``floor(sqrt(d))`` features. Training rows are hash-partitioned by
-    their columns into a fixed number of partitions and persisted, so the same seed gives
-    the same forest however the input arrived.
+    Each split considers ``floor(sqrt(d))`` features. Training rows are partitioned and
+    sorted by all their columns, so the same seed gives the same forest however the input
+    arrived.
     """
+    columns = [*features, label]
+    train = train.select(*columns).repartition(_training_partitions(train), *columns).sortWithinPartitions(*columns)
     weights = balanced_class_weights(train, label).select(label, F.col("weight").alias("_weight"))
     rows = assemble(train, features).join(F.broadcast(weights), label).select(
         "features", F.col(label).cast("double").alias("_label"), "_weight"
     )
-    rows = _cached(rows.repartition(_training_partitions(train), "features", "_label").sortWithinPartitions("_label"))
+    rows = _cached(rows)
     try:
         forest = RandomForestClassifier(
             featuresCol="features",

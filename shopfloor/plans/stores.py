@@ -22,7 +22,6 @@ from shopfloor.sources import csv_files, tables
 TOP_FRACTION = 0.75
 MARKDOWN_PREFIX = "MarkDown"
 FILLED_FORWARD = ["CPI", "Unemployment"]
-DOUBLE_COLUMNS = [f.name for f in schemas.ENRICHED_STORE_SALES.fields if f.dataType.typeName() == "double"]
 
 
 def enrich_store_sales(sales: DataFrame, profiles: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -119,17 +118,9 @@ def store_week_features(enriched: DataFrame, fraction: float = TOP_FRACTION, mat
     return label_high_sales(clean, dept_sales_threshold(clean, fraction))
 
 
-MAX_LEVELS = 1000
-
-
-def store_type_levels(df: DataFrame, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Sorted distinct non-NULL store types. Each level becomes a column, so the list is
-    as long as the number of store formats; more than ``max_levels`` levels fails instead
-    of pulling an unbounded list to the driver."""
-    levels = [r[0] for r in df.select("Type").where(F.col("Type").isNotNull()).distinct().limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"more than {max_levels} store types; one-hot encoding them is not meaningful")
-    return sorted(levels)
+def store_type_levels(df: DataFrame) -> list[str]:
+    """Sorted distinct non-NULL store types; each becomes a column, so the driver needs them."""
+    return sorted(r[0] for r in df.select("Type").where(F.col("Type").isNotNull()).distinct().collect())
 
 
 def one_hot_drop_first(df: DataFrame, column: str, levels: list[str]) -> DataFrame:

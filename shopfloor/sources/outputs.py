@@ -1,9 +1,9 @@
 """Replacing earlier output safely.
 
 Jobs replace their earlier output, but a folder is only ever replaced when it is absent or
-carries the marker this library leaves next to every table it writes. Anything else at
-the target path (data written by someone else, a mistyped path) fails the write instead
-of being deleted.
+has the hidden marker that this library puts beside every table before it writes it.
+Anything else at the target path (data written by someone else, a mistyped path) fails the
+write instead of being deleted. A write that was stopped can be repeated.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
-MARKER = "_shopfloor_output"
+MARKER = ".{name}.shopfloor_output"
 
 
 class OutputInUse(RuntimeError):
@@ -25,15 +25,24 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _marker(hpath, jvm):
+    return jvm.org.apache.hadoop.fs.Path(hpath.getParent(), MARKER.format(name=hpath.getName()))
+
+
 def _check_replaceable(spark: SparkSession, path: str) -> None:
     fs, hpath, jvm = _fs(spark, path)
-    if fs.exists(hpath) and not fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, MARKER)):
+    if fs.exists(hpath) and not fs.exists(_marker(hpath, jvm)):
         raise OutputInUse(f"{path} exists and was not written by this library; not replacing it")
 
 
 def _mark(spark: SparkSession, path: str) -> None:
     fs, hpath, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(hpath, MARKER), True).close()
+    fs.create(_marker(hpath, jvm), True).close()
 
 
 def make_own_dir(spark: SparkSession, path: str) -> None:
@@ -45,10 +54,10 @@ def make_own_dir(spark: SparkSession, path: str) -> None:
 
 def replace_output(spark: SparkSession, path: str, write: Callable[[DataFrameWriter], None], writer: DataFrameWriter) -> None:
     """Run ``write(writer.mode("overwrite"))`` into ``path`` after checking that ``path`` is
-    absent or an earlier output of this library, then mark it as such."""
+    absent or an earlier output of this library, and marking it as such."""
     _check_replaceable(spark, path)
-    write(writer.mode("overwrite"))
     _mark(spark, path)
+    write(writer.mode("overwrite"))
 
 
 def write_parquet(df, path: str) -> None:

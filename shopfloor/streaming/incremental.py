@@ -39,6 +39,8 @@ def customer_rfm_incremental(
             continue
         record_rfm_batch(store, clean_transactions(lines.filter(F.col("Sheet") == name)), name)
         store.publish("customer_rfm", rfm_from_store(store))
+    if names and not store.is_current("customer_rfm"):
+        store.publish("customer_rfm", rfm_from_store(store))
     return store.published("customer_rfm") if names else rfm_from_store(store)
 
 
@@ -51,17 +53,21 @@ def store_week_features_incremental(
     """Apply ``(batch_id, sales_rows, condition_rows)`` batches in order and refresh the
     stored feature table after each; batches already recorded are skipped."""
     store = BatchStore(spark, f"{state_dir}/state")
-    published = None
+
+    def refresh() -> None:
+        all_sales = store.read("weekly_dept_sales", schemas.WEEKLY_DEPT_SALES)
+        all_conditions = store.read("store_conditions", schemas.STORE_CONDITIONS)
+        store.publish(
+            "store_week_features", stores.store_week_features(stores.enrich_store_sales(all_sales, profiles, all_conditions))
+        )
+
     for batch_id, sales, conditions in batches:
         if batch_id in store.done():
             continue
         store.write("weekly_dept_sales", batch_id, sales)
         store.write("store_conditions", batch_id, conditions)
         store.mark_done(batch_id)
-        all_sales = store.read("weekly_dept_sales", schemas.WEEKLY_DEPT_SALES)
-        all_conditions = store.read("store_conditions", schemas.STORE_CONDITIONS)
-        features = stores.store_week_features(stores.enrich_store_sales(all_sales, profiles, all_conditions))
-        published = store.publish("store_week_features", features)
-    if published is None:
-        published = store.published("store_week_features")
-    return published
+        refresh()
+    if not store.is_current("store_week_features"):
+        refresh()
+    return store.published("store_week_features")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shopfloor.sources.outputs import write_parquet
+from shopfloor.sources.outputs import path_exists, write_parquet
 
 _DONE = T.StructType([T.StructField("batch", T.StringType()), T.StructField("note", T.StringType())])
 
@@ -33,11 +33,13 @@ class BatchStore:
         )
 
     def done(self) -> list[str]:
-        try:
-            rows = self.spark.read.schema(_DONE).parquet(f"{self.root}/_done").select("batch").collect()
-        except Exception:
+        """Recorded batches; only a missing ledger means none, an unreadable one is an error."""
+        return sorted({r.batch for r in self._ledger("_done")})
+
+    def _ledger(self, name: str) -> list:
+        if not path_exists(self.spark, f"{self.root}/{name}"):
             return []
-        return sorted({r.batch for r in rows})
+        return self.spark.read.schema(_DONE).parquet(f"{self.root}/{name}").collect()
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """All recorded batches of ``table`` (empty with ``schema`` if none)."""
@@ -48,9 +50,16 @@ class BatchStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{name}"
+        """Replace the table ``name``, then record how many batches it holds."""
+        path, batches = f"{self.root}/{name}", len(self.done())
         write_parquet(df, path)
+        entry = self.spark.createDataFrame([(str(batches), name)], _DONE)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
         return self.spark.read.parquet(path)
 
+    def is_current(self, name: str) -> bool:
+        """Whether the published table holds all recorded batches; false after a stop between both."""
+        return (str(len(self.done())), name) in {(r.batch, r.note) for r in self._ledger("_published")}
+
     def published(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")

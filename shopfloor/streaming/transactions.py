@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from shopfloor import schemas
 from shopfloor.functions.columns import EXACT_SUM_TYPE
 from shopfloor.plans.customers import clean_transactions, reject_reason
+from shopfloor.sources.outputs import path_exists
 from shopfloor.streaming import rfm_state
 from shopfloor.streaming.store import BatchStore
 
@@ -196,9 +197,9 @@ class DailyRevenueState:
 
     def published(self) -> DataFrame:
         schema = T.StructType(list(DAILY_REVENUE.fields) + [T.StructField("month", T.StringType())])
-        try:
+        if path_exists(self.spark, f"{self.root}/published"):
             df = self.spark.read.schema(schema).parquet(f"{self.root}/published")
-        except Exception:
+        else:
             df = self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in DAILY_REVENUE.fields])
 
