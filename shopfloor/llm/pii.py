@@ -19,14 +19,15 @@ from shopfloor.session import new_work_dir
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-#: Kind, pattern, and what a match {m} must also fulfil. Loops are possessive and runs are
-#: entered at their start or where the last match ended, so long runs take linear time.
+#: Kind, the character without which a text holds none, pattern, and what a match {m} must
+#: also fulfil. Loops are possessive and runs are entered at their start or where the last
+#: match ended, so long runs take linear time.
 KINDS = [
-    ("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "{m} IS NOT NULL"),
-    ("ip", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}", rf"{{m}} RLIKE r'^{_PART}(?:\.{_PART}){{{{3}}}}$'"),
-    ("card", r"[0-9](?:[\x20-]?[0-9])++",
-     "length(translate({m}, ' -', '')) BETWEEN 14 AND 19 AND luhn_check(translate({m}, ' -', ''))"),
-    ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "length(translate({m}, '+ ().-', '')) BETWEEN 10 AND 15"),
+    ("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "{m} IS NOT NULL"),
+    ("ip", ".", r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}", rf"{{m}} RLIKE r'^{_PART}(?:\.{_PART}){{{{3}}}}$'"),
+    ("card", "", r"[0-9](?:[\x20-]?[0-9]){13,}+",
+     "length(translate({m}, ' -', '')) <= 19 AND luhn_check(translate({m}, ' -', ''))"),
+    ("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", "length(translate({m}, '+ ().-', '')) BETWEEN 10 AND 15"),
 ]
 TERM = r"\p{L}{4,}+"
 
@@ -40,7 +41,7 @@ GENERALISE_BITS = 1.0
 _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string>>"
 
 
-def _with_spans(rows: DataFrame, pattern: str, kind_no: int, kind: str, valid: str, where: str = "true") -> DataFrame:
+def _with_spans(rows: DataFrame, pattern: str, kind_no: int, kind: str, valid: str, where: str) -> DataFrame:
     """Add the spans of one kind to the array column ``spans``: leftmost matches that don't
     overlap, without those that fail ``valid``, which aren't tried again. Only texts of rows
     for which ``where`` holds are searched."""
@@ -66,8 +67,8 @@ def _with_spans(rows: DataFrame, pattern: str, kind_no: int, kind: str, valid: s
 def with_base_spans(rows: DataFrame) -> DataFrame:
     """``rows`` (with a text that isn't null) and ``spans``: what the patterns find."""
     rows = rows.withColumn("spans", F.expr(f"CAST(array() AS {_SPANS})"))
-    for number, (kind, pattern, valid) in enumerate(KINDS):
-        rows = _with_spans(rows, pattern, number, kind, valid)
+    for number, (kind, needed, pattern, valid) in enumerate(KINDS):
+        rows = _with_spans(rows, pattern, number, kind, valid, f"contains(text, '{needed}')")
     return rows.withColumn("spans", F.array_sort("spans"))
 
 
@@ -178,7 +179,7 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return find_personal_data(read_documents(spark, tables_dir)).select(
         "doc_id",
-        *[count(kind) for kind, _, _ in KINDS],
+        *[count(kind) for kind, *_ in KINDS],
         F.sha2(joined("base_spans"), 256).alias("base_sha256"),
         joined("spans").alias("spans"),
     )

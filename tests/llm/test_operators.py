@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -185,6 +186,39 @@ def test_personal_data_is_found_and_replaced(spark):
     assert clean[2] is None and clean[3] == "1" * 5000
 
 
+def plain_spans(text: str) -> list[tuple[int, int, str]]:
+    """What the patterns say, read literally."""
+    digits = lambda match: re.sub(r"[^0-9]", "", match)
+
+    def luhn(number: str) -> bool:
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    }
+    found = [
+        (m.start(), number, m.end(), kind)
+        for number, (kind, (pattern, valid)) in enumerate(kinds.items())
+        for m in re.finditer(pattern, text) if valid(m.group())
+    ]
+    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+
+
+def test_personal_data_in_random_texts(spark):
+    pick = np.random.default_rng(5)
+    parts = ["1", "2", "0", "25", "7", "10.0.0.7", "1.2.3.", "4111 1111 1111 1111", "378282246310005", ".", ".", "-", " ", "+", "+1 ", "@", "a", "b@c.d", "_", "(", ")", "é"]
+    texts = {i: "".join(pick.choice(parts, pick.integers(1, 60))) for i in range(3000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end, s.kind) for s in r.base_spans] for r in pii.find_personal_data(docs).collect()}
+    expected = {i: plain_spans(text) for i, text in texts.items()}
+    assert found == expected
+    assert {kind for spans in expected.values() for *_, kind in spans} == {"email", "ip", "card", "phone"}
+
+
 def test_terms_that_reveal_someone_are_removed(spark):
     topics = ["apples", "bridges", "clouds", "dancing", "engines", "forests", "gardens", "harbours"]
     beside = [(i, f"Quixley writes from q@mail.example.org about {topic}") for i, topic in enumerate(topics)]
