@@ -180,3 +180,16 @@ s AS (SELECT CustomerID, Recency, Frequency, Monetary,
       FROM r, q)
 SELECT *, CAST(R AS VARCHAR) || CAST(F AS VARCHAR) || CAST(M AS VARCHAR) AS segment FROM s
 """
+
+# Customers by month of first purchase, for each month up to the last with any purchase.
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH l AS (SELECT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS m, LineTotal FROM ({CLEAN_LINES_SQL})),
+f AS (SELECT CustomerID, min(m) AS cohort FROM l GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1),
+g AS (SELECT cohort, cohort_size, unnest(range(0, 1 + date_diff('month', cohort, (SELECT max(m) FROM l)))) AS months_since FROM s),
+a AS (SELECT cohort, date_diff('month', cohort, m) AS months_since, count(DISTINCT CustomerID) AS n, sum(LineTotal) AS spent
+      FROM l JOIN f USING (CustomerID) GROUP BY 1, 2)
+SELECT cohort, months_since, cohort_size, coalesce(n, 0) AS active_customers,
+       coalesce(n, 0) / cohort_size AS retention, coalesce(spent, 0) AS revenue
+FROM g LEFT JOIN a USING (cohort, months_since)
+"""

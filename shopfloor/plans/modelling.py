@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,6 +109,60 @@ def compare_models(
     return results, feature_importances(rf, ds.features, model_input.sparkSession)
 
 
+def score_test_rows(
+    model_input: DataFrame,
+    ds: Dataset,
+    forest: ForestSettings = ForestSettings(),
+    network: NetworkSettings = NetworkSettings(),
+) -> dict[str, DataFrame]:
+    """The scored test rows of both models, by model name, written down for several readers."""
+    split = split_table(model_input, ds)
+    nn, z, zcols = fit_network(split, ds, network)
+    return {
+        FOREST: materialize(forest_scores(split, ds, fit_forest(split, ds, forest))),
+        NETWORK: materialize(network_scores(z, ds, nn, zcols)),
+    }
+
+
+def confusion_matrices(scores: dict[str, DataFrame], ds: Dataset) -> DataFrame:
+    """Four rows per model: true label, prediction and how many test rows have both."""
+    return reduce(DataFrame.unionByName, [
+        confusion_matrix(scored, label=ds.label).select(
+            F.lit(ds.name).alias("dataset"), F.lit(model).alias("model"), "label", "prediction", "n"
+        )
+        for model, scored in scores.items()
+    ])
+
+
+#: Equal parts of the range of probabilities, whose row counts are added up in one task.
+PROBABILITY_RANGES = 1000
+
+
+def calibration(scored: DataFrame, label: str) -> DataFrame:
+    """Per decile of predicted probability: rows, mean probability and observed positive rate.
+
+    A row's decile follows from the number of rows with a smaller probability, so equal
+    probabilities share one. Rows are counted per probability, then per range of them, so
+    no task ranks all rows.
+    """
+    counted = scored.groupBy("probability").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("positives"))
+    counted = materialize(counted.withColumn("range", F.floor(F.col("probability") * PROBABILITY_RANGES)))
+    earlier = lambda window: F.coalesce(F.sum("rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = counted.groupBy("range").agg(F.sum("rows").alias("rows"))
+    ranges = ranges.select(
+        "range", earlier(Window.partitionBy(F.lit(0)).orderBy("range")).alias("before"),
+        F.sum("rows").over(Window.partitionBy(F.lit(0))).alias("total"),
+    )
+    within = earlier(Window.partitionBy("range").orderBy("probability"))
+    placed = counted.withColumn("within", within).join(F.broadcast(ranges), "range")  # at most PROBABILITY_RANGES + 1 rows
+    decile = F.expr("(10 * (before + within)) DIV total + 1").cast("int")
+    return placed.groupBy(decile.alias("decile")).agg(
+        F.sum("rows").alias("rows"),
+        (F.sum(F.col("probability") * F.col("rows")) / F.sum("rows")).alias("mean_probability"),
+        (F.sum("positives") / F.sum("rows")).alias("observed_rate"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of input tables
 # ---------------------------------------------------------------------------
@@ -196,6 +250,26 @@ def run_high_sales_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_models(_store_input(spark, tables_dir), STORE_SALES)[0]
 
 
+def run_model_confusion_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where both models err on both datasets; prints the metrics of the same fits."""
+    matrices, metrics = [], []
+    for ds, table in ((STORE_SALES, _store_input(spark, tables_dir)), (CUSTOMERS, _customer_input(spark, tables_dir))):
+        scores = score_test_rows(table, ds)
+        matrices.append(confusion_matrices(scores, ds))
+        metrics += [report(scored, ds, model) for model, scored in scores.items()]
+    reduce(DataFrame.unionByName, metrics).show(truncate=False)
+    return reduce(DataFrame.unionByName, matrices)
+
+
+def run_model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the predicted probabilities of both models can be trusted, on both datasets."""
+    return reduce(DataFrame.unionByName, [
+        calibration(scored, ds.label).select(F.lit(ds.name).alias("dataset"), F.lit(model).alias("model"), "*")
+        for ds, table in ((STORE_SALES, _store_input(spark, tables_dir)), (CUSTOMERS, _customer_input(spark, tables_dir)))
+        for model, scored in score_test_rows(table, ds).items()
+    ])
+
+
 def run_network_early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The early-stopping trace of both networks: per training round, the optimiser
     iterations so far, the accuracy on the held-out tenth of the training rows, and

@@ -106,3 +106,11 @@ SELECT Type, HasPromotion, count(*) AS rows, avg(Weekly_Sales) AS mean_sales, av
        avg(TotalMarkDown) AS mean_markdown
 FROM ({STORE_WEEK_FEATURES_SQL}) GROUP BY Type, HasPromotion
 """
+
+# Mean sales per ISO week next to the same week of the ISO year before.
+STORE_DEPT_WEEKLY_TREND_SQL = f"""
+WITH w AS (SELECT Store, Dept, isoyear(Date) AS iso_year, weekofyear(Date) AS iso_week, avg(Weekly_Sales) AS sales
+           FROM ({CLEAN_STORE_SALES_SQL}) GROUP BY ALL)
+SELECT w.*, p.sales AS prior_sales, w.sales - p.sales AS change, w.sales / p.sales AS ratio
+FROM w LEFT JOIN w p ON w.Store = p.Store AND w.Dept = p.Dept AND w.iso_week = p.iso_week AND w.iso_year = p.iso_year + 1
+"""

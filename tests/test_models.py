@@ -69,6 +69,33 @@ def test_early_stopping_keeps_best_round(spark, sf001):
     assert iterations[-1] == 80 or len(rounds) - fit.best_round == settings.patience_rounds
 
 
+def test_confusion_matrices_agree_with_the_metrics(spark, sf001):
+    ds = modelling.CUSTOMERS
+    table = customers.run_customer_model_input(spark, sf001)
+    scores = modelling.score_test_rows(table, ds, ForestSettings(trees=15), NetworkSettings(max_iterations=20))
+    cells = {(r.model, r.label, r.prediction): r.n for r in modelling.confusion_matrices(scores, ds).collect()}
+    assert len(cells) == 8
+    for model, scored in scores.items():
+        n = {key[1:]: count for key, count in cells.items() if key[0] == model}
+        metrics = modelling.report(scored, ds, model).first()
+        assert sum(n.values()) == scored.count()
+        assert metrics.accuracy == pytest.approx((n[0, 0] + n[1, 1]) / sum(n.values()), abs=1e-4)
+        assert metrics.recall == pytest.approx(n[1, 1] / (n[1, 0] + n[1, 1]), abs=1e-4)
+
+
+def test_calibration_matches_counting_smaller_probabilities(spark):
+    rows = [((i * 37 % 100) / 100, int(i % 3 == 0)) for i in range(250)] + [(0.5, 1)] * 90 + [(1.0, 1), (0.0, 0)]
+    got = {r.decile: r for r in modelling.calibration(spark.createDataFrame(rows, "probability double, y int"), "y").collect()}
+    deciles: dict[int, list] = {}
+    for p, y in rows:
+        deciles.setdefault(10 * sum(q < p for q, _ in rows) // len(rows) + 1, []).append((p, y))
+    assert set(got) == set(deciles)
+    for decile, members in deciles.items():
+        assert got[decile].rows == len(members)
+        assert got[decile].mean_probability == pytest.approx(sum(p for p, _ in members) / len(members))
+        assert got[decile].observed_rate == pytest.approx(sum(y for _, y in members) / len(members))
+
+
 def test_models_are_repeatable(spark, sf0001):
     table = customers.run_customer_model_input(spark, sf0001)
     settings = (ForestSettings(trees=15), NetworkSettings(max_iterations=20))
