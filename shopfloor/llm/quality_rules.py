@@ -124,8 +124,9 @@ def fences(measured: DataFrame) -> DataFrame:
     ranges = lambda df, *keys: df.filter(F.col("n") >= MIN_GROUP).select(
         *keys, F.struct(*[_usual_range(name, RATES[name][1]) for name in names]).alias("_".join(["of", *keys]))
     )
+    # without any sound document there is nothing to ask the merged sketches
     everywhere = sketches.agg(*merged).select(
-        F.struct(*[_usual_range(name, RATES[name][1]) for name in names]).alias("of_all")
+        F.when(F.col("n") > 0, F.struct(*[_usual_range(name, RATES[name][1]) for name in names])).alias("of_all")
     )
     pairs = measured.select("lang_key", "source_key").distinct()
     found = (

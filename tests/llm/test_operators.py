@@ -108,6 +108,12 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
+def test_quality_without_any_sound_document(docs, empty):
+    poor = quality_rules.judge(docs.filter("doc_id > 4")).collect()
+    assert len(poor) == 6 and all(r.base_failed and not r.kept for r in poor)
+    assert quality_rules.judge(empty).count() == 0 and quality_rules.drop_poor(empty).collect() == []
+
+
 def test_quality_measures():
     measured = dict(zip(quality_rules.COUNTS, quality_rules.measure_text("a b c x\né# b c\na b c x".encode())))
     assert measured == {
