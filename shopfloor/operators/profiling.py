@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopfloor.operators.quantiles import approx_quantile, exact_quantiles
+from shopfloor.operators.quantiles import approx_quantiles, exact_quantiles
 
 SUMMARY_STATISTICS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
 
@@ -96,13 +96,10 @@ def describe(df: DataFrame, columns: Sequence[str], approximate: bool = False, a
     )
     quartiles = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
     if approximate:
-        stats = moments
-        for name, frac in quartiles.items():
-            q = approx_quantile(long, "_value", by=["_column"], fraction=frac, out=name, accuracy=accuracy)
-            stats = stats.join(q.drop("rows"), "_column", "left")
+        q = approx_quantiles(long, "_value", quartiles, by=["_column"], accuracy=accuracy)
     else:
-        q = exact_quantiles(long, "_value", quartiles, by=["_column"], accuracy=accuracy)
-        stats = moments.join(q.drop("rows"), "_column", "left")
+        q = exact_quantiles(long, "_value", quartiles, by=["_column"])
+    stats = moments.join(q.drop("rows"), "_column", "left")
     tall = stats.unpivot(["_column"], SUMMARY_STATISTICS, "statistic", "_stat")
     order = F.array_position(F.array(*[F.lit(s) for s in SUMMARY_STATISTICS]), F.col("statistic"))
     return (

@@ -2,44 +2,37 @@
 
 Spark's exact ``percentile`` aggregate holds all distinct values of a group in one task,
 which fails when one group (a large department, or the single group of a whole-table
-threshold) holds a large share of the rows. ``exact_quantile`` avoids that:
-
-1. a bounded-memory sketch (``percentile_approx``) brackets the target rank per group;
-2. one counting pass finds how many values lie below the bracket and checks that the
-   bracket really contains the target ranks (groups where it does not, typically tiny
-   ones, fall back to their whole range);
-3. only the values inside the bracket, a small slice of each group, are sorted to pick
-   the two order statistics, which are then interpolated.
-
-The result is exact: the sketch only decides which rows need sorting. Quantiles follow
-the linear rule: with ``n`` sorted values and ``p = fraction * (n - 1)``, interpolate
-between positions ``floor(p)`` and ``ceil(p)``.
+threshold) holds a large share of the rows. ``exact_quantiles`` avoids that:
+
+1. rows are counted per distinct value, so ties collapse before anything is ordered;
+2. the counted values are stored in ranges (``operators/ranges.py``), which split a large
+   group over many tasks;
+3. running counts of whole ranges tell which range holds a target rank, and only the
+   values of those ranges are looked at again.
+
+Quantiles follow the linear rule: with ``n`` sorted values and ``p = fraction * (n - 1)``,
+interpolate between positions ``floor(p)`` and ``ceil(p)``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_GROUP = "_quantile_group"
-
-
-def _grouping(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if by:
-        return df, list(by)
-    return df.withColumn(_GROUP, F.lit(0)), [_GROUP]
+from shopfloor.operators.ranges import RANGE, in_ranges
+from shopfloor.session import materialize
 
+_GROUP = "_quantile_group"
 
-def _attach(data: DataFrame, per_group: DataFrame, keys: list[str], grouped: bool) -> DataFrame:
-    """Join a one-row-per-group table onto the rows of its groups.
 
-    Without grouping the table has exactly one row, so it is broadcast. With grouping its
-    size grows with the number of groups; adaptive execution broadcasts it when its
-    measured size is small and otherwise splits skewed groups of the sort-merge join.
-    """
-    return data.join(per_group if grouped else F.broadcast(per_group), keys)
+def _values(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The values that aren't NULL as ``_v``, and the columns to group them by."""
+    data = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    return (data, list(by)) if by else (data.withColumn(_GROUP, F.lit(0)), [_GROUP])
 
 
 def exact_quantiles(
@@ -48,100 +41,44 @@ def exact_quantiles(
     fractions: dict[str, float],
     by: Sequence[str] = (),
     rows: str = "rows",
-    accuracy: int = 10_000,
+    ranges: int | None = None,
 ) -> DataFrame:
     """One row per group: its row count and one exact linear quantile per entry of
-    ``fractions`` (output column name -> fraction), all from the same three passes.
+    ``fractions`` (output column name -> fraction), all from the same passes.
 
-    NULL values are not counted. ``accuracy`` sets the sketch size; larger values make
-    the brackets, and so the slices that are sorted, narrower.
+    NULL values are not counted. ``ranges`` fixes the number of value ranges, which by
+    default follows from the session's shuffle partitions.
     """
-    names = list(fractions)
-    for f in fractions.values():
-        if not 0.0 <= f <= 1.0:
-            raise ValueError("fractions must lie in [0, 1]")
-    grouped = bool(by)
-    data, keys = _grouping(df.select(*by, F.col(value).alias("_v")), by)
-    data = data.filter(F.col("_v").isNotNull())
-
-    margin = 3.0 / accuracy
-    percentages = []
-    for name in names:
-        f = fractions[name]
-        percentages += [max(0.0, f - margin), min(1.0, f + margin)]
-    sketch = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", percentages, accuracy).alias("_b")
+    if not all(0.0 <= f <= 1.0 for f in fractions.values()):
+        raise ValueError("fractions must lie in [0, 1]")
+    data, keys = _values(df, value, by)
+    counted = in_ranges(data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_count")), [*keys, "_v"], ranges)
+
+    # One row per group and range: as many as there are groups and ranges together.
+    group = Window.partitionBy(*keys)
+    sizes = counted.groupBy(*keys, RANGE).agg(F.sum("_count").alias("_size")).select(
+        *keys, RANGE, "_size", F.sum("_size").over(group).alias("_n"),
+        (F.sum("_size").over(group.orderBy(RANGE)) - F.col("_size")).alias("_before"),
     )
-    bracket_cols = []
-    for i, name in enumerate(names):
-        p = F.lit(fractions[name]) * (F.col("_n") - 1)
-        bracket_cols += [
-            p.alias(f"_p{i}"),
-            F.floor(p).alias(f"_k0_{i}"),
-            F.ceil(p).alias(f"_k1_{i}"),
-            F.col("_b")[2 * i].alias(f"_lo{i}"),
-            F.col("_b")[2 * i + 1].alias(f"_hi{i}"),
-        ]
-    brackets = sketch.select(*keys, "_n", *bracket_cols)
-
-    # Check each bracket: it must start at or before rank k0 and end after rank k1.
-    bounds = [c for i in range(len(names)) for c in (f"_lo{i}", f"_hi{i}")]
-    counts = []
-    for i in range(len(names)):
-        counts += [
-            F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}"),
-            F.count_if(F.col("_v") <= F.col(f"_hi{i}")).alias(f"_upto{i}"),
-        ]
-    checked = _attach(data, brackets.select(*keys, *bounds), keys, grouped).groupBy(*keys).agg(*counts)
-    plan_cols = []
-    for i in range(len(names)):
-        ok = (F.col(f"_below{i}") <= F.col(f"_k0_{i}")) & (F.col(f"_upto{i}") >= F.col(f"_k1_{i}") + 1)
-        plan_cols += [
-            F.col(f"_p{i}"),
-            F.col(f"_k0_{i}"),
-            F.col(f"_k1_{i}"),
-            F.when(ok, F.col(f"_lo{i}")).alias(f"_lo{i}"),
-            F.when(ok, F.col(f"_hi{i}")).alias(f"_hi{i}"),
-            F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0)).alias(f"_base{i}"),
-        ]
-    plan = brackets.join(checked, keys).select(*keys, "_n", *plan_cols)
-
-    # Tag every value with the brackets it falls in; only those slices are ranked.
-    inside = [
-        F.when(
-            (F.col(f"_lo{i}").isNull() | (F.col("_v") >= F.col(f"_lo{i}")))
-            & (F.col(f"_hi{i}").isNull() | (F.col("_v") <= F.col(f"_hi{i}"))),
-            F.lit(i),
-        )
-        for i in range(len(names))
-    ]
-    per_bracket = [
-        F.struct(F.col(f"_base{i}").alias("base"), F.col(f"_k0_{i}").alias("k0"), F.col(f"_k1_{i}").alias("k1"))
-        for i in range(len(names))
-    ]
-    tagged = (
-        _attach(data, plan.select(*keys, *[c for i in range(len(names)) for c in (f"_lo{i}", f"_hi{i}", f"_base{i}", f"_k0_{i}", f"_k1_{i}")]), keys, grouped)
-        .withColumn("_i", F.explode(F.filter(F.array(*inside), lambda x: x.isNotNull())))
-        .withColumn("_r", F.array(*per_bracket)[F.col("_i")])
-    )
-    rank = F.col("_r.base") + F.row_number().over(Window.partitionBy(*keys, "_i").orderBy("_v")) - 1
-    picked = (
-        tagged.select(*keys, "_i", "_v", "_r", rank.alias("_rank"))
-        .filter((F.col("_rank") == F.col("_r.k0")) | (F.col("_rank") == F.col("_r.k1")))
-        .groupBy(*keys, "_i")
-        .agg(F.min("_v").alias("_v0"), F.max("_v").alias("_v1"))
-        .groupBy(*keys)
-        .pivot("_i", list(range(len(names))))
-        .agg(F.first("_v0").alias("v0"), F.first("_v1").alias("v1"))
-    )
-    result = plan.join(picked, keys)
-    outs = []
-    for i, name in enumerate(names):
-        frac = F.col(f"_p{i}") - F.col(f"_k0_{i}")
-        v0, v1 = F.col(f"{i}_v0"), F.col(f"{i}_v1")
-        outs.append((v0 + frac * (v1 - v0)).alias(name))
-    result = result.select(*keys, F.col("_n").alias(rows), *outs)
-    return result if grouped else result.drop(_GROUP)
+    targets = {name: F.lit(fraction) * (F.col("_n") - 1) for name, fraction in fractions.items()}
+    holds = lambda first, count, rank: (rank >= F.col(first)) & (rank < F.col(first) + F.col(count))
+    ranks = [rule(target) for target in targets.values() for rule in (F.floor, F.ceil)]
+    wanted = materialize(sizes.filter(reduce(or_, [holds("_before", "_size", rank) for rank in ranks])).drop("_size"))
+
+    in_range = Window.partitionBy(*keys, RANGE).orderBy("_v")
+    first = F.col("_before") + F.sum("_count").over(in_range) - F.col("_count")
+    near = counted.join(wanted, [*keys, RANGE]).withColumn("_first", first)
+    at = lambda rank: F.max(F.when(holds("_first", "_count", rank), F.col("_v")))
+    found = near.groupBy(*keys, "_n").agg(*[
+        F.struct(at(F.floor(target)).alias("low"), at(F.ceil(target)).alias("high")).alias(name)
+        for name, target in targets.items()
+    ])
+
+    def between(name: str) -> Column:
+        low, high = F.col(f"`{name}`.low"), F.col(f"`{name}`.high")
+        return (low + (targets[name] - F.floor(targets[name])) * (high - low)).alias(name)
+
+    return found.select(*by, F.col("_n").alias(rows), *map(between, fractions))
 
 
 def exact_quantile(
@@ -151,28 +88,40 @@ def exact_quantile(
     fraction: float = 0.75,
     out: str = "q",
     rows: str = "rows",
-    accuracy: int = 10_000,
+    ranges: int | None = None,
 ) -> DataFrame:
     """One row per group with the group's row count and its exact linear quantile."""
-    return exact_quantiles(df, value, {out: fraction}, by, rows, accuracy)
+    return exact_quantiles(df, value, {out: fraction}, by, rows, ranges)
 
 
-def approx_quantile(
+def approx_quantiles(
     df: DataFrame,
     value: str,
+    fractions: dict[str, float],
     by: Sequence[str] = (),
-    fraction: float = 0.75,
-    out: str = "q",
     rows: str = "rows",
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """One row per group with its exact row count and a sketch-based quantile.
+    """One row per group with its exact row count and sketch-based quantiles, all from one
+    sketch per group.
 
     The rank error is at most ``n / accuracy``; one pass, bounded memory per group.
     """
-    data, keys = _grouping(df.select(*by, F.col(value).alias("_v")), by)
-    result = data.filter(F.col("_v").isNotNull()).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(rows),
-        F.percentile_approx("_v", fraction, accuracy).cast("double").alias(out),
+    data, keys = _values(df, value, by)
+    result = data.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(rows), F.percentile_approx("_v", list(fractions.values()), accuracy).alias("_q")
     )
-    return result.drop(_GROUP) if not by else result
+    return result.select(*by, rows, *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(fractions)])
+
+
+def approx_quantile(
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    fraction: float = 0.75,
+    out: str = "q",
+    rows: str = "rows",
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """One row per group with its exact row count and one sketch-based quantile."""
+    return approx_quantiles(df, value, {out: fraction}, by, rows, accuracy)

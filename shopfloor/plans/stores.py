@@ -109,13 +109,14 @@ def label_high_sales(features: DataFrame, thresholds: DataFrame) -> DataFrame:
 def store_week_features(enriched: DataFrame, fraction: float = TOP_FRACTION, materialize_clean: bool = True) -> DataFrame:
     """The full feature table: cleaned rows, calendar and promotion features, HighSales.
 
-    The cleaned table is read by three quantile passes and the labelling, so it is written
+    The cleaned table is read for the thresholds and again for the labels, so it is written
     to the checkpoint folder once instead of replaying the joins and the fill each time.
+    The thresholds are written too: their size then lets Spark broadcast them to the rows.
     """
     clean = add_calendar_and_promotion(clean_store_sales(enriched))
     if materialize_clean:
         clean = materialize(clean)
-    return label_high_sales(clean, dept_sales_threshold(clean, fraction))
+    return label_high_sales(clean, materialize(dept_sales_threshold(clean, fraction)))
 
 
 def store_type_levels(df: DataFrame) -> list[str]:
@@ -128,17 +129,21 @@ def one_hot_drop_first(df: DataFrame, column: str, levels: list[str]) -> DataFra
     return df.withColumns({f"{column}_{lv}": flag(F.col(column) == F.lit(lv)) for lv in sorted(levels)[1:]})
 
 
+def encode_for_models(rows: DataFrame, levels: list[str]) -> DataFrame:
+    """``rows`` with IsHoliday as 0 or 1 and the flags Type_B and Type_C, given all ``levels``
+    of Type."""
+    encoded = one_hot_drop_first(rows, "Type", levels)
+    absent = [name for name in ("Type_B", "Type_C") if name not in encoded.columns]
+    return encoded.withColumns({name: F.lit(0) for name in absent} | {"IsHoliday": F.col("IsHoliday").cast("int")})
+
+
 def store_model_input(features: DataFrame) -> DataFrame:
     """The twelve numeric features and HighSales per feature row, keyed by Store, Dept and
     Date. Rows missing Size, Temperature or Fuel_Price are dropped, never filled."""
-    encoded = one_hot_drop_first(features, "Type", store_type_levels(features))
-    for level in ("B", "C"):
-        if f"Type_{level}" not in encoded.columns:
-            encoded = encoded.withColumn(f"Type_{level}", F.lit(0))
+    encoded = encode_for_models(features, store_type_levels(features))
     return encoded.dropna(how="any", subset=["Size", "Temperature", "Fuel_Price"]).select(
         "Store", "Dept", "Date", "Size", "Temperature", "Fuel_Price", "CPI", "Unemployment",
-        "TotalMarkDown", "HasPromotion", "Month", "WeekOfYear",
-        F.col("IsHoliday").cast("int").alias("IsHoliday"), "Type_B", "Type_C", "HighSales",
+        "TotalMarkDown", "HasPromotion", "Month", "WeekOfYear", "IsHoliday", "Type_B", "Type_C", "HighSales",
     )
 
 
@@ -205,7 +210,10 @@ def run_store_type_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_store_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_model_input(run_store_week_features(spark, tables_dir))
+    """The model table; prints how many rows a missing feature cost."""
+    features = materialize(run_store_week_features(spark, tables_dir))
+    missing_feature_rows(features).show()
+    return store_model_input(features)
 
 
 def run_preview_store_features(spark: SparkSession, tables_dir: str) -> DataFrame:

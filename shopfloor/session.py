@@ -64,11 +64,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet into the shared checkpoint folder and continue from the copy.
 
     Used where a costly intermediate is read several times (the cleaned store table feeds
-    the quantile passes and the labels); it also cuts the lineage, so a lost executor
-    does not replay the joins and the fill.
+    the thresholds and the labels). Later passes read only the columns they need, Spark
+    knows the table's size when it picks a join, and a lost executor replays no earlier step.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{new_work_dir(df.sparkSession, 'table')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -143,10 +143,8 @@ class DailyRevenueState:
             T.StructField("batch", T.StringType()),
         ])
         done = self.ledger.done()
-        df = self.spark.read.schema(full).option("basePath", f"{self.root}/{table}").parquet(
-            *[f"{self.root}/{table}/month={m}" for m in months]
-        )
-        return df.filter(F.col("batch").isin(done))
+        df = self.spark.read.schema(full).parquet(f"{self.root}/{table}")
+        return df.filter(F.col("month").isin(months) & F.col("batch").isin(done))
 
     def record(self, clean: DataFrame, batch: str) -> list:
         day = (
@@ -216,7 +214,11 @@ def daily_revenue_stream(
     state = DailyRevenueState(spark, f"{state_dir}/state")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        state.refresh(state.record(clean_transactions(batch), f"{batch_id:08d}"))
+        clean = clean_transactions(batch).persist()  # read once for each table of partials
+        try:
+            state.refresh(state.record(clean, f"{batch_id:08d}"))
+        finally:
+            clean.unpersist()
 
     lines = read_line_stream(spark, source_dir, files_per_batch)
     _run(

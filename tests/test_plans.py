@@ -35,3 +35,8 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "GreaterThan(Weekly_Sales,0.0)" in sales_plan
     lines_plan = _plan(customers.run_clean_transactions(spark, sf0001))
     assert "GreaterThan(Quantity,0)" in lines_plan and "GreaterThan(Price,0.0)" in lines_plan
+
+
+def test_thresholds_are_broadcast_to_the_rows(spark, sf0001):
+    plan = _plan(stores.run_store_week_features(spark, sf0001))
+    assert "BroadcastHashJoin [Dept" in plan and "SortMergeJoin" not in plan

@@ -8,8 +8,10 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import types as T
 
 from shopfloor import schemas
+from shopfloor.plans import stores
 from shopfloor.sources import csv_files, tables, workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -139,3 +141,62 @@ def test_outputs_replace_only_their_own_folders(spark):
     write_parquet(df, ours)
     write_parquet(spark.range(5), ours)
     assert spark.read.parquet(ours).count() == 5
+
+
+def _store_files(sales, conditions):
+    """Made-up store files; the columns of the conditions come in another order."""
+    folder = tempfile.mkdtemp(prefix="csv-")
+    files = {
+        "weekly_dept_sales": f"Store,Dept,Date,Weekly_Sales,IsHoliday\n{sales}\n",
+        "store_profiles": "Store,Type,Size\n1,A,NA\n",
+        "store_conditions": "IsHoliday,Unemployment,CPI,MarkDown5,MarkDown4,MarkDown3,MarkDown2,MarkDown1,"
+        f"Fuel_Price,Temperature,Date,Store\n{conditions}\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w") as fh:
+            fh.write(text)
+    return folder
+
+
+def test_csv_columns_are_found_by_name(spark):
+    folder = _store_files("1,2,2021-01-08,10.5,FALSE", "FALSE,5.5,200.25,NA,NA,NA,NA,3.5,2.75,40,2021-01-08,1")
+    row = stores.read_store_csv(spark, folder).first()
+    assert (row.Weekly_Sales, row.CPI, row.MarkDown1, row.MarkDown5, row.Size) == (10.5, 200.25, 3.5, None, None)
+
+
+def test_csv_field_fails_in_a_column_that_is_left_out(spark):
+    folder = _store_files("1,2,2021-01-08,10.5,FALSE", "maybe,5.5,200.25,NA,NA,NA,NA,3.5,2.75,40,2021-01-08,1")
+    with pytest.raises(Exception, match="maybe|MALFORMED"):
+        stores.read_store_csv(spark, folder).select("Store", "CPI").collect()
+
+
+def test_csv_column_missing_from_the_header_is_named(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "t.csv"), "w") as fh:
+        fh.write("Store,Type\n1,A\n")
+    with pytest.raises(tables.SchemaMismatch, match="Size"):
+        csv_files.read_csv(spark, folder, schemas.STORE_PROFILES)
+
+
+def test_workbook_headers_are_mapped_and_needed(spark):
+    # Made-up invoice line for the test.
+    header = [_inline(f"{chr(65 + i)}1", "Customer ID" if h == "CustomerID" else h) for i, h in enumerate(HEADER[:8])]
+    row = [_num("A2", "489000"), _num("G2", "13085")]
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    _workbook(os.path.join(folder, "a.xlsx"), [("One", [header, row])], [])
+    assert workbooks.read_workbooks(spark, folder).first().CustomerID == 13085.0
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    _workbook(os.path.join(folder, "a.xlsx"), [("One", [header[:7], row])], [])
+    with pytest.raises(workbooks.WorkbookError, match="Country"):
+        workbooks.read_workbooks(spark, folder)
+
+
+def test_sheet_order_has_no_limit(spark):
+    # Made-up workbook with more sheets than 12 bits can number, then a second one.
+    sheets = [("s", [[_inline("A1", "v")], [_num("A2", i)]]) for i in range(4_100)]
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    _workbook(os.path.join(folder, "a.xlsx"), sheets, [])
+    _workbook(os.path.join(folder, "b.xlsx"), [("s", [[_inline("A1", "v")], [_num("A2", 4_100)]])], [])
+    schema = T.StructType([T.StructField("v", T.LongType())])
+    rows = workbooks.read_workbooks(spark, folder, schema).orderBy("_row_order").collect()
+    assert [r.v for r in rows] == list(range(4_101))

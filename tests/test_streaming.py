@@ -85,3 +85,12 @@ def test_store_features_incremental_equals_rebuild(spark, sf0001):
     got = incremental.store_week_features_incremental(spark, batches, profiles, state)
     expected = stores.store_week_features(stores.enrich_store_sales(sales, profiles, conditions))
     assert_same(spark_rows(got), spark_rows(expected))
+
+
+def test_daily_revenue_of_lines_without_invoice(spark, sf0001):
+    lines = _lines(spark, sf0001).withColumn("Invoice", F.lit(None).cast("string"))
+    work = tempfile.mkdtemp(prefix="stream-")
+    lines.write.parquet(f"{work}/source")
+    daily = transactions.daily_revenue_stream(spark, f"{work}/source", f"{work}/daily")
+    expected = transactions.daily_revenue(customers.clean_transactions(lines))
+    assert_same(spark_rows(daily), spark_rows(expected), check_columns=False)
