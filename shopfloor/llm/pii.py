@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import FILE, ROW, join_some, located, mark_likely, read_documents, stored
+from shopfloor.llm.tables import FILE, ROW, join_some, located, mark_likely, read_documents, stored, without
 from shopfloor.session import new_work_dir
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
@@ -33,8 +33,8 @@ TERM = r"\p{L}{4,}+"
 
 #: Code points on each side of a protected value in which words count as standing beside it.
 CONTEXT = 60
-#: Different passages in which a word must stand beside the same value.
-MIN_PASSAGES = 5
+#: Different texts in which a word must stand beside the same value.
+MIN_TEXTS = 5
 REMOVE_BITS = 0.5
 GENERALISE_BITS = 1.0
 
@@ -72,20 +72,34 @@ def with_base_spans(rows: DataFrame) -> DataFrame:
     return rows.withColumn("spans", F.array_sort("spans"))
 
 
+def _copies(rows: DataFrame, work: str) -> DataFrame:
+    """The places of all rows whose text another row holds too, but for one row per text."""
+    hashes = [F.xxhash64("text").alias("hash_a"), F.xxhash64(F.lit(1), "text").alias("hash_b")]
+    hashed = stored(rows.select(FILE, ROW, *hashes), work, "hashes")
+    place = F.struct(FILE, ROW)
+    first = hashed.groupBy("hash_a", "hash_b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+    first = stored(first.filter("times > 1").drop("times"), work, "repeated")
+    return stored(hashed.join(first, ["hash_a", "hash_b"]).filter(place != F.col("first")).select(FILE, ROW), work, "copies")
+
+
 def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """(term, bits): the words after which at most ``GENERALISE_BITS`` remain uncertain.
 
     ``found`` has, per document, the protected values with the words around them; ``texts``
-    is the whole corpus. A passage counts once however often it is copied.
+    is the whole corpus. Both uses of a word and those beside a value are counted in
+    different texts, so copies change neither.
     """
-    passages = found.select(F.explode("mentions").alias("m")).select("m.value", "m.words").distinct()
-    beside = passages.select("value", F.explode("words").alias("term")).groupBy("term", "value").agg(
+    work = new_work_dir(texts.sparkSession, "terms")
+    copies = _copies(texts, work)
+    mentions = found.filter(F.size("mentions") > 0).join(copies, [FILE, ROW], "left_anti")
+    mentions = mentions.select(FILE, ROW, F.explode("mentions").alias("m")).select(FILE, ROW, "m.value", "m.words")
+    beside = mentions.withColumn("term", F.explode("words")).drop("words").distinct().groupBy("term", "value").agg(
         F.count(F.lit(1)).alias("together")
     )
-    beside = beside.filter(F.col("together") >= MIN_PASSAGES).groupBy("term").agg(F.max("together").alias("together"))
-    beside = stored(beside, new_work_dir(texts.sparkSession, "terms"), "beside")
+    beside = beside.filter(F.col("together") >= MIN_TEXTS).groupBy("term").agg(F.max("together").alias("together"))
+    beside = stored(beside, work, "beside")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    uses = texts.select(F.explode(words).alias("term")).join(beside.select("term"), "term", "left_semi")
+    uses = without(texts, copies, [FILE, ROW]).select(F.explode(words).alias("term"))
     uses = uses.groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
     bits = F.greatest(F.lit(0.0), F.log2(F.col("uses") / F.col("together")))
     return beside.join(uses, "term").select("term", bits.alias("bits")).filter(F.col("bits") <= GENERALISE_BITS)

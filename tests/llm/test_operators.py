@@ -235,6 +235,16 @@ def test_terms_that_reveal_someone_are_removed(spark):
     assert clean[20] == "yesterday  was here" and clean[21] == rows[9][1]
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    beside = [(i, f"Quixley writes from q@mail.example.org about topic {i}") for i in range(6)]
+    rows = [*beside, *[(100 + i, beside[0][1]) for i in range(40)], (20, "yesterday Quixley was here")] + [
+        (30 + i, f"others writes from about topic {i}") for i in range(30)
+    ]
+    clean = {r.doc_id: r.text for r in pii.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[20] == "yesterday  was here"
+    assert clean[100] == clean[0] == " writes from [EMAIL] about topic 0"
+
+
 def test_archives_round_trip_and_are_the_same_each_time(spark):
     long = "<p>" + "text " * 300
     rows = [
