@@ -1,10 +1,11 @@
 """Finding personal data, and the terms that give it away, and writing texts without either.
 
 Patterns find addresses and numbers. A corpus-wide pass then asks which words reveal them:
-for a word that often stands beside the same address or number, -log2 of the share of its
-uses that do so is what remains uncertain, in bits, about who is meant once the word is
-read. Words that leave at most ``REMOVE_BITS`` are removed wherever they occur, and words
-that leave at most ``GENERALISE_BITS`` are replaced by a general mark.
+for a word that stands beside an address or number, -log2 of the share of its uses that do
+so is what remains uncertain, in bits, about who is meant once the word is read. Shares are
+smoothed: each value that the word stands beside, and none, counts as seen once more, so few
+uses prove less than many. Words that leave at most ``REMOVE_BITS`` are removed wherever
+they occur, and words that leave at most ``GENERALISE_BITS`` are replaced by a general mark.
 
 Everything runs as Spark SQL expressions. Offsets count code points; ends are exclusive.
 """
@@ -29,12 +30,10 @@ KINDS = [
      "length(translate({m}, ' -', '')) <= 19 AND luhn_check(translate({m}, ' -', ''))"),
     ("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", "length(translate({m}, '+ ().-', '')) BETWEEN 10 AND 15"),
 ]
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}++"
 
-#: Code points on each side of a protected value in which words count as standing beside it.
+#: Code points on each side of a protected value in which whole words count as standing beside it.
 CONTEXT = 60
-#: Different texts in which a word must stand beside the same value.
-MIN_TEXTS = 5
 REMOVE_BITS = 0.5
 GENERALISE_BITS = 1.0
 
@@ -96,30 +95,46 @@ def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     beside = mentions.withColumn("term", F.explode("words")).drop("words").distinct().groupBy("term", "value").agg(
         F.count(F.lit(1)).alias("together")
     )
-    beside = beside.filter(F.col("together") >= MIN_TEXTS).groupBy("term").agg(F.max("together").alias("together"))
+    beside = beside.groupBy("term").agg(F.max("together").alias("together"), F.count(F.lit(1)).alias("n_values"))
     beside = stored(beside, work, "beside")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     uses = without(texts, copies, [FILE, ROW]).select(F.explode(words).alias("term"))
     uses = uses.groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    bits = F.greatest(F.lit(0.0), F.log2(F.col("uses") / F.col("together")))
+    bits = F.log2((F.col("uses") + F.col("n_values") + 1) / (F.col("together") + 1))
     return beside.join(uses, "term").select("term", bits.alias("bits")).filter(F.col("bits") <= GENERALISE_BITS)
 
 
 def _analyse(rows: DataFrame, work: str) -> tuple[DataFrame, DataFrame | None]:
     """The base spans of each stored row, and the revealing terms in each row that has any."""
-    around = F.expr(f"""
+    # the text with blanks for protected values, whose parts are no words beside another value
+    bare = F.expr("""
+        aggregate(
+          spans,
+          named_struct('at', 0, 'parts', CAST(array() AS array<string>)),
+          (done, s) -> named_struct(
+            'at', greatest(done.at, s.end),
+            'parts', concat(done.parts, array(
+              substring(text, done.at + 1, greatest(s.start - done.at, 0)),
+              repeat(' ', greatest(s.end - greatest(s.start, done.at), 0))))),
+          done -> concat(array_join(done.parts, ''), substring(text, done.at + 1)))""")
+    # one code point more on each side shows whether the outermost word is cut
+    around = F.expr(rf"""
         transform(spans, s -> named_struct(
           'value', lower(substring(text, s.start + 1, s.end - s.start)),
-          'words', array_sort(array_distinct(regexp_extract_all(lower(concat(
-             substring(text, greatest(s.start - {CONTEXT}, 0) + 1, least(s.start, {CONTEXT})), ' ',
-             substring(text, s.end + 1, {CONTEXT}))), r'{TERM}', 0)))))""")
-    found = with_base_spans(rows).select("doc_id", FILE, ROW, "spans", around.alias("mentions"))
-    found = stored(found, work, "spans")
+          'words', array_distinct(regexp_extract_all(lower(concat(
+             regexp_replace(IF(s.start > {CONTEXT}, substring(_bare, s.start - {CONTEXT}, {CONTEXT} + 1),
+                               concat(' ', substring(_bare, 1, s.start))), r'^\p{{L}}++', ''), ' ',
+             regexp_replace(concat(substring(_bare, s.end + 1, {CONTEXT} + 1),
+                                   IF(s.end + {CONTEXT} < length(_bare), '', ' ')), r'\p{{L}}+\z', ''))),
+             r'{TERM}', 0))))""")
+    found = with_base_spans(rows).withColumn("_bare", F.when(F.size("spans") > 0, bare))
+    found = stored(found.select("doc_id", FILE, ROW, "spans", around.alias("mentions")), work, "spans")
     terms = stored(revealing_terms(found, rows), work, "revealing")
     if terms.isEmpty():
         return found, None
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    holding = rows.select(FILE, ROW, F.explode(words).alias("term")).join(terms, "term").groupBy(FILE, ROW).agg(
+    uses = mark_likely(rows.select(FILE, ROW, F.explode(words).alias("term")), ["term"], terms, "_likely")
+    holding = uses.filter("_likely").join(terms, "term").groupBy(FILE, ROW).agg(
         F.collect_list(F.when(F.col("bits") <= REMOVE_BITS, F.col("term"))).alias("removed"),
         F.collect_list(F.when(F.col("bits") > REMOVE_BITS, F.col("term"))).alias("generalised"),
     )

@@ -235,6 +235,20 @@ def test_terms_that_reveal_someone_are_removed(spark):
     assert clean[20] == "yesterday  was here" and clean[21] == rows[9][1]
 
 
+def test_terms_seen_beside_one_value_reveal_at_any_count(spark):
+    common = "and this is what others write about it, as they do on most days and in most places"
+    rows = [(10 + i, f"{common} {i}") for i in range(9)] + [
+        (1, "as others write, Ng is q@mail.example.org and this is it"), (2, "about Ng 2"),
+        (3, "this is Quixley, others write, +1 (499) 555-0100"), (4, "this is Quixley, as others do, +1 (499) 555-0100"),
+        (5, "it is Quixley"), (6, "overlong" + " and" * 14 + " r@mail.example.org"), (7, "ong"),
+    ]
+    clean = {r.doc_id: r.text for r in pii.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[1] == "as others write, [TERM] is [EMAIL] and this is it" and clean[2] == "about [TERM] 2"
+    assert clean[3] == "this is [TERM], others write, [PHONE]" and clean[5] == "it is [TERM]"
+    # the rest of a word that is cut where the surroundings end is no word
+    assert clean[7] == "ong" and clean[10] == f"{common} 0"
+
+
 def test_copies_do_not_hide_a_revealing_term(spark):
     beside = [(i, f"Quixley writes from q@mail.example.org about topic {i}") for i in range(6)]
     rows = [*beside, *[(100 + i, beside[0][1]) for i in range(40)], (20, "yesterday Quixley was here")] + [
