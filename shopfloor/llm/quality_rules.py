@@ -3,8 +3,11 @@
 A document fails at once when it has too few words or mostly repeats itself. What is left
 is held against its own kind: per language and source, mergeable quantile sketches (KLL)
 describe how documents usually measure, and a document is rejected where a measure lies
-far outside of that. Sources with few documents borrow the merged sketch of their
-language, and rare languages that of the whole corpus.
+far outside of that. The range of a source is blended with that of its language, and the
+range of a language with that of the whole corpus: the more documents a group has, the more
+its own range counts. However many a source has, its fences lie at most ``MOST_BEYOND`` usual
+spreads outside of its language's, so a source full of junk doesn't set its own standard.
+Languages differ by nature (in word length, say) and have no such bound.
 
 A cutoff is a fence, not a share: it lies several times the usual spread beyond the usual
 range, so a source of good documents loses none.
@@ -12,6 +15,8 @@ range, so a source of good documents loses none.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +36,10 @@ SYMBOLS = b"#*$%&|<>"
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-#: Documents a group needs for cutoffs of its own.
-MIN_GROUP = 300
+#: Documents with which a group's own range counts as much as the wider one.
+EVEN_GROUP = 300
+#: How many usual spreads of its language a source's fence may lie outside of the language's.
+MOST_BEYOND = 0.5
 #: How many times the usual spread a measure may lie beyond the usual range.
 REACH = 3.0
 
@@ -102,13 +109,31 @@ def base_failed() -> Column:
 
 
 def _usual_range(sketch: str, least: float) -> Column:
+    """The fences of one group, and the spreads they are set by."""
     q = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-    spread = lambda a, b: F.greatest(q(b) - q(a), F.lit(least))
+    below, above = F.greatest(q(0.5) - q(0.25), F.lit(least)), F.greatest(q(0.75) - q(0.5), F.lit(least))
     return F.struct(
-        (q(0.25) - REACH * spread(0.25, 0.5)).alias("low"), (q(0.75) + REACH * spread(0.5, 0.75)).alias("high")
+        (q(0.25) - REACH * below).alias("low"), (q(0.75) + REACH * above).alias("high"),
+        below.alias("below"), above.alias("above"),
     ).alias(sketch)
 
 
+def _blended(own: str, n: str, wider: str, beyond: float = math.inf) -> Column:
+    """The ranges ``own`` of a group of ``n`` documents, drawn towards the ranges ``wider`` and
+    at most ``beyond`` spreads outside of them."""
+    weight = F.col(n) / (F.col(n) + EVEN_GROUP)
+    ranges = []
+    for name in RATES:
+        of = lambda group, part: F.col(f"{group}.{name}.{part}")
+        mixed = lambda part: weight * of(own, part) + (1 - weight) * of(wider, part)
+        ranges.append(F.struct(
+            F.greatest(mixed("low"), of(wider, "low") - beyond * of(wider, "below")).alias("low"),
+            F.least(mixed("high"), of(wider, "high") + beyond * of(wider, "above")).alias("high"),
+            mixed("below").alias("below"), mixed("above").alias("above"),
+        ).alias(name))
+    return F.when(F.col(n) > 0, F.struct(*ranges)).otherwise(F.col(wider))
+
+
 def fences(measured: DataFrame) -> DataFrame:
     """The allowed range of every measure for each lang_key and source_key.
 
@@ -121,21 +146,20 @@ def fences(measured: DataFrame) -> DataFrame:
     )
     sketches = stored(sketches, new_work_dir(measured.sparkSession, "quality-sketches"), "sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in names]]
-    ranges = lambda df, *keys: df.filter(F.col("n") >= MIN_GROUP).select(
-        *keys, F.struct(*[_usual_range(name, RATES[name][1]) for name in names]).alias("_".join(["of", *keys]))
-    )
-    # without any sound document there is nothing to ask the merged sketches
-    everywhere = sketches.agg(*merged).select(
-        F.when(F.col("n") > 0, F.struct(*[_usual_range(name, RATES[name][1]) for name in names])).alias("of_all")
-    )
-    pairs = measured.select("lang_key", "source_key").distinct()
+    # without any sound document there is nothing to ask the sketches
+    ranges = F.when(F.col("n") > 0, F.struct(*[_usual_range(name, RATES[name][1]) for name in names]))
+    everywhere = sketches.agg(*merged).select(ranges.alias("of_all"))
+    of_languages = sketches.groupBy("lang_key").agg(*merged).select("lang_key", F.col("n").alias("n_lang"), ranges.alias("own_lang"))
+    of_sources = sketches.select("lang_key", "source_key", F.col("n").alias("n_source"), ranges.alias("own_source"))
     found = (
-        pairs.join(ranges(sketches, "lang_key", "source_key"), ["lang_key", "source_key"], "left")
-        .join(ranges(sketches.groupBy("lang_key").agg(*merged), "lang_key"), "lang_key", "left")
+        measured.select("lang_key", "source_key").distinct()
+        .join(of_sources, ["lang_key", "source_key"], "left")
+        .join(of_languages, "lang_key", "left")
         .crossJoin(F.broadcast(everywhere))  # one row
     )
-    best = F.coalesce("of_lang_key_source_key", "of_lang_key", "of_all")
-    return found.select("lang_key", "source_key", best.alias("ranges")).select("lang_key", "source_key", "ranges.*")
+    found = found.withColumn("of_lang", _blended("own_lang", "n_lang", "of_all"))
+    found = found.select("lang_key", "source_key", _blended("own_source", "n_source", "of_lang", MOST_BEYOND).alias("ranges"))
+    return found.select("lang_key", "source_key", "ranges.*")
 
 
 def _keys(docs: DataFrame) -> list[Column]:

@@ -114,6 +114,18 @@ def test_quality_without_any_sound_document(docs, empty):
     assert quality_rules.judge(empty).count() == 0 and quality_rules.drop_poor(empty).collect() == []
 
 
+def test_a_large_poor_source_does_not_set_its_own_standard(spark):
+    counts = dict.fromkeys(quality_rules.COUNTS, 0) | {"n_words": 100, "word_chars": 500, "n_lines": 9}
+    poor = F.expr("source_key = 'big' AND id % 10 < 3")  # made-up measures of texts full of symbols
+    rows = spark.range(3000).withColumn("source_key", F.when(F.col("id") < 1000, "big").otherwise("other"))
+    rows = rows.select("id", F.lit("en").alias("lang_key"), "source_key", poor.alias("poor"), *[
+        (F.when(poor, 60 + F.col("id") % 7).otherwise(F.col("id") % 4) if name == "n_symbols" else F.lit(value)).alias(name)
+        for name, value in counts.items()
+    ])
+    judged = rows.join(quality_rules.fences(rows), ["lang_key", "source_key"])
+    assert judged.filter(quality_rules._verdict() == F.col("poor")).count() == 0
+
+
 def test_quality_measures():
     measured = dict(zip(quality_rules.COUNTS, quality_rules.measure_text("a b c x\né# b c\na b c x".encode())))
     assert measured == {
