@@ -1,8 +1,10 @@
 """Removing passages that were already seen, line by line.
 
-Every three consecutive lines with text form a window. A window that occurs more than once
+Lines are cut further where a sentence ends, so passages are also found within long lines
+and between different neighbours. Every three consecutive pieces with text form a window,
+compared without blanks at the ends of pieces. A window that occurs more than once
 in the corpus stays where it occurs first: in the document with the smallest id, at the
-earliest line. Its later occurrences are removed. Overlapping windows merge, so a long
+earliest place. Its later occurrences are removed. Overlapping windows merge, so a long
 repeated passage goes as a whole.
 """
 
@@ -17,6 +19,11 @@ from shopfloor.session import new_work_dir
 #: Two 64-bit hashes name a row or a window; one alone would meet itself in a large corpus.
 _ROW = ["_row_a", "_row_b"]
 
+#: Where texts are cut: after each line, and after a sentence whose last 20 characters hold no
+#: other end mark, which spares initials and abbreviations. What stands before a place alone
+#: decides, so a passage is cut alike wherever it stands.
+_CUT = r"(?<=\n)|(?<=[.!?] )(?<=[^.!?\n]{20}[.!?] )|(?<=[。！？])(?<=[^。！？\n]{20}[。！？])(?!\n)"
+
 
 def _with_row_name(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
@@ -25,9 +32,11 @@ def _with_row_name(docs: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The stretches of lines to remove: row name and ``stretches``, an array of structs
-    (first, last) of line numbers from 0, per document that has any."""
+    (first, last) of piece numbers from 0, per document that has any."""
     work = new_work_dir(docs.sparkSession, "line-windows")
-    lines = F.expr("filter(transform(split(text, '\\n'), (line, i) -> struct(i, line)), l -> trim(l.line) != '')")
+    lines = F.expr(f"""
+        filter(transform(split(text, r'{_CUT}'), (piece, i) -> struct(i, trim(TRAILING ' \\n' FROM piece) AS line)),
+               l -> trim(l.line) != '')""")
     rows = _with_row_name(docs.select("doc_id", "text")).select("doc_id", *_ROW, lines.alias("lines"))
     windows = F.expr("""
         transform(sequence(0, size(lines) - 3), k -> struct(
@@ -54,21 +63,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages removed from ``text``, and ``n_removed_lines``.
 
-    Documents with fewer than three lines of text, and null texts, stay as they are. Rows
+    Documents with fewer than three pieces of text, and null texts, stay as they are. A line
+    of which a part is left isn't counted as removed. Rows
     repeated in full are one document and are cleaned alike; a null id comes after all
     others. An empty table gives no rows. A column n_removed_lines in ``docs`` is replaced.
     """
     work = new_work_dir(docs.sparkSession, "repeated-lines")
     stretches = stored(repeated_lines(docs), work, "stretches")
-    kept = F.expr("""
+    # a stretch from within a line to the end of a line leaves the line break
+    kept = F.expr(r"""
         aggregate(stretches, named_struct('at', 0, 'parts', CAST(array() AS array<array<string>>)),
-          (done, s) -> named_struct('at', s.last + 1, 'parts',
-            concat(done.parts, array(slice(_lines, done.at + 1, s.first - done.at)))),
-          done -> array_join(concat(flatten(done.parts), slice(_lines, done.at + 1, size(_lines))), '\n'))""")
-    removed = F.expr("aggregate(stretches, 0L, (n, s) -> n + s.last - s.first + 1)")
+          (done, s) -> named_struct('at', s.last + 1, 'parts', concat(done.parts, array(
+            slice(_pieces, done.at + 1, s.first - done.at),
+            array(IF(s.first > 0 AND NOT endswith(get(_pieces, s.first - 1), '\n') AND endswith(get(_pieces, s.last), '\n'),
+                     '\n', ''))))),
+          done -> IF(done.at < size(_pieces),
+            array_join(concat(flatten(done.parts), slice(_pieces, done.at + 1, size(_pieces))), ''),
+            regexp_replace(array_join(flatten(done.parts), ''), r'[ \n]\z', '')))""")
+    breaks = lambda text: F.length(text) - F.length(F.translate(text, "\n", ""))
+    whole = F.expr("stretches[0].first = 0 AND stretches[0].last = size(_pieces) - 1").cast("int")
     joined = join_some(_with_row_name(docs), stretches, _ROW)
-    joined = joined.withColumn("_lines", F.when(F.col("stretches").isNotNull(), F.split("text", "\n")))
-    columns = {"text": F.when(F.col("stretches").isNull(), F.col("text")).otherwise(kept)}
+    joined = joined.withColumn("_pieces", F.when(F.col("stretches").isNotNull(), F.split("text", _CUT)))
+    joined = joined.withColumn("_kept", F.when(F.col("stretches").isNotNull(), kept))
+    removed = (breaks("text") - breaks("_kept") + whole).cast("long")
+    columns = {"text": F.when(F.col("stretches").isNull(), F.col("text")).otherwise(F.col("_kept"))}
     return joined.select(
         *[columns.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns if c != "n_removed_lines"],
         F.coalesce(removed, F.lit(0).cast("long")).alias("n_removed_lines"),

@@ -191,6 +191,19 @@ def test_repeated_lines(spark):
     }
 
 
+def test_passages_repeated_within_lines(spark):
+    passage = "The first sentence is long enough. Here J. R. R. Smith walks to the harbour. And then the boats go out again."
+    rows = [
+        (1, f"An opening that nobody else has. {passage} It ends in its own way."), (2, f"Other words come before it here. {passage}\nlast"),
+        (3, passage), (4, f"Once more, but after another start. {passage}"), (5, "By J. R. R. Smith"), (6, "For J. R. R. Smith"),
+    ]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in found} == {
+        1: (rows[0][1], 0), 2: ("Other words come before it here. \nlast", 0), 3: ("", 1),
+        4: ("Once more, but after another start.", 0), 5: (rows[4][1], 0), 6: (rows[5][1], 0),
+    }
+
+
 def test_personal_data_is_found_and_replaced(spark):
     text = "\U0001f600 mail a.b@c-d.example.org, 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, call +1 (499) 555-0100."
     docs = spark.createDataFrame([(1, text), (2, None), (3, "1" * 5000)], "doc_id long, text string")
