@@ -24,6 +24,10 @@ def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "pages"))
 
 
+def read_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "embeddings"))
+
+
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` into the job's work folder and go on from the written copy, so that a
     lost executor repeats no earlier step and later joins know the table's size."""
