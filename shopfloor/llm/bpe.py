@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.shipping import ship_by_value
 from shopfloor.llm.packing import default_tokenizer
 from shopfloor.llm.tables import bound_batches, read_documents
-from shopfloor.llm.vocabulary import PRETOKENS, PieceEncoder, Vocabulary, load_vocabulary
+from shopfloor.llm.vocabulary import LONGEST_REMEMBERED, PRETOKENS, PieceEncoder, Vocabulary, load_vocabulary
 
 ship_by_value(__name__)
 
@@ -83,7 +83,9 @@ def text_encoder(ids: dict[bytes, int], special: dict[str, int], merges: dict) -
                     if len(words) >= WORDS_REMEMBERED:
                         words.clear()
                     found = encode_word([single[b] for b in word.encode()], merges)
-                    known = words[word] = b"".join([i.to_bytes(4, "little") for i in found])
+                    known = b"".join([i.to_bytes(4, "little") for i in found])
+                    if len(word) <= LONGEST_REMEMBERED:
+                        words[word] = known
                 out.append(known)
         return b"".join(out)
 

@@ -69,7 +69,7 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] | None = Non
 def _decide(placed: DataFrame, digest: Callable[[Column], Column] | None = None) -> DataFrame:
     spark = placed.sparkSession
     work = new_work_dir(spark, "exact-copies")
-    rows = placed.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), FILE, ROW)
+    rows = placed.select("doc.doc_id", F.coalesce("doc.text", F.lit("")).alias("text"), FILE, ROW)
     sha = F.unhex(F.sha2("text", 256))
     arrivals = stored(
         rows.select((digest or (lambda c: c))(sha).alias("digest"), sha.alias("sha"), "doc_id", FILE, ROW), work, "arrivals"
@@ -111,7 +111,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     rows = located(docs)
     dropped = _decide(rows).filter(~F.col("kept")).select(FILE, ROW)
     dropped = stored(dropped, new_work_dir(docs.sparkSession, "exact-copies"), "dropped")
-    return without(rows, dropped, [FILE, ROW]).drop(FILE, ROW)
+    return without(rows, dropped, [FILE, ROW]).select("doc.*")
 
 
 def run_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

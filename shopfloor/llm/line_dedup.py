@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import join_some, read_documents, stored
+from shopfloor.llm.tables import join_some, read_documents, stored, whole
 from shopfloor.session import new_work_dir
 
 #: Two 64-bit hashes name a row or a window; one alone would meet itself in a large corpus.
@@ -81,14 +81,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             array_join(concat(flatten(done.parts), slice(_pieces, done.at + 1, size(_pieces))), ''),
             regexp_replace(array_join(flatten(done.parts), ''), r'[ \n]\z', '')))""")
     breaks = lambda text: F.length(text) - F.length(F.translate(text, "\n", ""))
-    whole = F.expr("stretches[0].first = 0 AND stretches[0].last = size(_pieces) - 1").cast("int")
-    joined = join_some(_with_row_name(docs), stretches, _ROW)
+    all_of_it = F.expr("stretches[0].first = 0 AND stretches[0].last = size(_pieces) - 1").cast("int")
+    rows = _with_row_name(docs.select(whole(docs), "doc_id", "text"))
+    joined = join_some(rows, stretches, _ROW)
     joined = joined.withColumn("_pieces", F.when(F.col("stretches").isNotNull(), F.split("text", _CUT)))
     joined = joined.withColumn("_kept", F.when(F.col("stretches").isNotNull(), kept))
-    removed = (breaks("text") - breaks("_kept") + whole).cast("long")
+    removed = (breaks("text") - breaks("_kept") + all_of_it).cast("long")
     columns = {"text": F.when(F.col("stretches").isNull(), F.col("text")).otherwise(F.col("_kept"))}
     return joined.select(
-        *[columns.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns if c != "n_removed_lines"],
+        *[columns.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns if c != "n_removed_lines"],
         F.coalesce(removed, F.lit(0).cast("long")).alias("n_removed_lines"),
     )
 

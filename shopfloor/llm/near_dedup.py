@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.shipping import ship_by_value
 from shopfloor.llm.components import smallest_reachable
-from shopfloor.llm.tables import bound_batches, mark_likely, read_documents, stored, without
+from shopfloor.llm.tables import bound_batches, mark_likely, read_documents, stored, whole, without
 from shopfloor.llm.words import shingle_set
 from shopfloor.session import new_work_dir
 
@@ -268,9 +268,9 @@ def find_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near copies, all columns as they were."""
-    dropped = find_near_copies(docs, similarity).filter("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    dropped = find_near_copies(docs, similarity).filter("NOT kept").select("doc_id").distinct()
     dropped = stored(dropped, new_work_dir(docs.sparkSession, "near-copies"), "dropped")
-    return without(docs, dropped.select(F.col("_dropped").alias("doc_id")), ["doc_id"])
+    return without(docs.select(whole(docs), F.col("doc_id").cast("long")), dropped, ["doc_id"]).select("doc.*")
 
 
 def run_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

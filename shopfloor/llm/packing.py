@@ -26,7 +26,8 @@ MAX_TOKENS = 2048
 END_OF_DOCUMENT = 1
 #: Attention's share of the cost: a piece of n tokens costs n + n * n / EVEN_LENGTH.
 EVEN_LENGTH = 1024
-DOCS_PER_BLOCK = 2_000
+#: Text that is packed together in one task.
+BLOCK_BYTES = 8 * 1024 * 1024
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -95,11 +96,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = MAX_TOKENS
     Each document ends with ``END_OF_DOCUMENT``; a null or empty text is that token alone.
     Repeated rows are packed as often as they occur. An empty table gives no rows.
 
-    Documents are dealt into blocks by a hash, each about ``DOCS_PER_BLOCK`` documents, so
-    tasks stay small and the share of padding doesn't grow with the corpus.
+    Pieces are dealt into blocks by a hash, one for each ``BLOCK_BYTES`` of text, so tasks
+    stay small however long documents are, and padding doesn't grow with the corpus.
     """
     pieces = _pieces(docs, tokenizer, max_tokens)
-    blocks = max(1, docs.count() // DOCS_PER_BLOCK)
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 4)).first()[0] or 0
+    blocks = max(1, size // BLOCK_BYTES)
     kind = id_type(load_vocabulary(tokenizer))
 
     def pack(table: pa.Table) -> pa.Table:

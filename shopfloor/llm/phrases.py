@@ -40,10 +40,13 @@ PHRASES_PER_LANGUAGE = 2000
 #: Counters that a slot has at first; it gets more where the guarantee asks for them.
 CAPACITY = 250_000
 #: Text that is cut into words at once, and bytes of text for each slot.
-_BYTES_AT_ONCE, _BYTES_PER_SLOT = 2**22, 2**25
+_BYTES_AT_ONCE, _BYTES_PER_SLOT = 2**21, 2**25
 #: Bits of the bitmap for each survivor, and at most.
 _BITS_EACH, _MOST_BITS = 32, 2**28
 
+#: Parts into which the phrases of a language are dealt before they are ranked together.
+_RANKED_APART = 256
+
 #: Stands where a piece of text ends: a byte that UTF-8 never uses.
 _END = b"\xff"
 _FOLD = bytes(
@@ -224,6 +227,7 @@ def find_phrases(docs: DataFrame, threshold: int = LEAST_COUNT, most: int = PHRA
     every = frequent_runs(docs, threshold)
     runs = every.filter("size > 0").select("lang", "phrase", "size", "times")
     total = every.filter("size = 0").select("lang", F.col("times").alias("n"))
+    total = stored(total, new_work_dir(docs.sparkSession, "phrases"), "words")  # its size is known: a row per language
     phrases = runs.filter("size > 1").withColumn("words", F.split("phrase", " "))
     # what any longer phrase says about a part of it, one that is a word longer says too
     inner = F.array(F.expr("array_join(slice(words, 1, size - 1), ' ')"), F.expr("array_join(slice(words, 2, size - 1), ' ')"))
@@ -242,10 +246,11 @@ def find_phrases(docs: DataFrame, threshold: int = LEAST_COUNT, most: int = PHRA
         F.min(F.struct("score", "cut", F.col("times").alias("a"), "l", "r", "n")).alias("best")
     )
     lowest = lowest.join(within, ["lang", "phrase"], "left").filter("longer IS NULL OR longer < best.a")
-    ranked = lowest.select("lang", "phrase", "best.*").withColumn("rank", F.expr(
-        "row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)"
-    ))
-    return ranked.filter(F.col("rank") <= most).select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    ranked = lowest.select("lang", "phrase", "best.*", F.pmod(F.xxhash64("phrase"), F.lit(_RANKED_APART)).alias("dealt"))
+    for group in ("lang, dealt", "lang"):  # so one task never ranks all phrases of a language
+        place = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY score DESC, a DESC, phrase)")
+        ranked = ranked.withColumn("rank", place).filter(F.col("rank") <= most)
+    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
 def run_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:

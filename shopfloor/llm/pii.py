@@ -148,7 +148,7 @@ def _with_term_spans(rows: DataFrame) -> DataFrame:
 
 
 def _texts(placed: DataFrame) -> DataFrame:
-    return placed.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), FILE, ROW)
+    return placed.select("doc.doc_id", F.coalesce("doc.text", F.lit("")).alias("text"), FILE, ROW)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -178,8 +178,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     work = new_work_dir(docs.sparkSession, "personal-data")
     placed = located(docs, work)
     _, holding = _analyse(_texts(placed), work)
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    rows = placed.select(whole, F.coalesce("text", F.lit("")).alias("text"), FILE, ROW)
+    rows = placed.select("doc", F.coalesce("doc.text", F.lit("")).alias("text"), FILE, ROW)
     if holding is not None:
         rows = join_some(rows, holding, [FILE, ROW])
     rows = with_base_spans(rows)

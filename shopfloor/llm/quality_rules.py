@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions.shipping import ship_by_value
-from shopfloor.llm.tables import bound_batches, read_documents, stored
+from shopfloor.llm.tables import FILE, ROW, bound_batches, located, read_documents, stored, without
 from shopfloor.llm.words import hash_windows, hash_words
 from shopfloor.session import new_work_dir
 
@@ -162,8 +162,8 @@ def fences(measured: DataFrame) -> DataFrame:
     return found.select("lang_key", "source_key", "ranges.*")
 
 
-def _keys(docs: DataFrame) -> list[Column]:
-    return [F.coalesce(F.col(c), F.lit("")).alias(f"{c}_key") for c in ("lang", "source")]
+def _keys(of: str = "") -> list[Column]:
+    return [F.coalesce(F.col(f"{of}{c}"), F.lit("")).alias(f"{c}_key") for c in ("lang", "source")]
 
 
 def _verdict() -> Column:
@@ -177,11 +177,11 @@ def _verdict() -> Column:
 def judge(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, the counts, base_failed and kept.
 
-    A null text counts as empty and fails, a null language or source is a group of its own,
+    A null text counts as empty and fails, a null language or source counts as an empty one,
     repeated rows are judged alike, and an empty table gives no rows.
     """
     work = new_work_dir(docs.sparkSession, "quality")
-    rows = with_measures(docs.select("doc_id", *_keys(docs), "text"), ["doc_id", "lang_key", "source_key"])
+    rows = with_measures(docs.select("doc_id", *_keys(), "text"), ["doc_id", "lang_key", "source_key"])
     rows = stored(rows.select("doc_id", "lang_key", "source_key", f"{MEASURES}.*"), work, "measures")
     limits = stored(fences(rows), work, "fences")
     return rows.join(limits, ["lang_key", "source_key"]).select(
@@ -190,18 +190,15 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def drop_poor(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that ``judge`` rejects, all columns as they were.
-
-    Texts are measured twice, once for the cutoffs and once where they are filtered, which
-    costs less than moving every text to its verdict.
-    """
+    """``docs`` without the documents that ``judge`` rejects, all columns as they were."""
     work = new_work_dir(docs.sparkSession, "quality")
-    rows = with_measures(docs.select(*_keys(docs), "text"), ["lang_key", "source_key"])
-    limits = stored(fences(stored(rows.select("lang_key", "source_key", f"{MEASURES}.*"), work, "measures")), work, "fences")
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    judged = with_measures(docs.select(whole, *_keys(docs), "text"), ["doc", "lang_key", "source_key"])
-    judged = judged.select("doc", "lang_key", "source_key", f"{MEASURES}.*").join(limits, ["lang_key", "source_key"])
-    return judged.filter(_verdict()).select("doc.*")
+    placed = located(docs, work)
+    names = ["lang_key", "source_key", FILE, ROW]
+    rows = with_measures(placed.select(*_keys("doc."), "doc.text", FILE, ROW), names)
+    rows = stored(rows.select(*names, f"{MEASURES}.*"), work, "measures")
+    judged = rows.join(stored(fences(rows), work, "fences"), ["lang_key", "source_key"])
+    rejected = stored(judged.filter(~_verdict()).select(FILE, ROW), work, "rejected")
+    return without(placed, rejected, [FILE, ROW]).select("doc.*")
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

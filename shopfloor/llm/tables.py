@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.session import new_work_dir
@@ -41,17 +41,34 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def located(docs: DataFrame, work: str | None = None) -> DataFrame:
-    """``docs`` with the place where each row is stored, which names a row even where ids repeat.
+def whole(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one column ``doc``. Operators that return the rows they were
+    given carry them like this, so that no column can clash with one of their own."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
 
-    Rows that do not come straight from files are stored in the work folder first.
-    """
+
+def _read_as_stored(docs: DataFrame) -> bool:
+    """Whether every row of ``docs`` is a row of a file by itself: steps that can repeat rows,
+    such as joins, and steps that may differ when they run again make places ambiguous."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if not plan.deterministic():
+        return False
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias", "View"):
+        plan = plan.children().head()
+    return plan.nodeName() == "LogicalRelation"
+
+
+def located(docs: DataFrame, work: str | None = None) -> DataFrame:
+    """``docs`` as one column ``doc``, and the place where each row is stored, which names a
+    row even where ids repeat. Rows that don't come straight from files are stored first."""
     place = [F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW)]
-    try:
-        return docs.select("*", *place)
-    except AnalysisException:
-        copy = stored(docs, work or new_work_dir(docs.sparkSession, "documents"), "documents")
-        return copy.select("*", *place)
+    if _read_as_stored(docs):
+        try:
+            return docs.select(whole(docs), *place)
+        except AnalysisException:  # files of a format without row numbers
+            pass
+    copy = stored(docs, work or new_work_dir(docs.sparkSession, "documents"), "documents")
+    return copy.select(whole(copy), *place)
 
 
 #: Bits of the largest bitmap: 32 MB, whatever the size of the tables.

@@ -24,7 +24,8 @@ from shopfloor.llm.vocabulary import PRETOKENS, load_vocabulary
 
 ship_by_value(__name__)
 
-WORDS_REMEMBERED = 400_000
+#: Characters of the words that a task remembers.
+CHARACTERS_REMEMBERED = 4_000_000
 
 
 def piece_scores(tokenizer: str) -> dict[bytes, float]:
@@ -69,13 +70,16 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
         scores, find = shared.value, regex.compile(PRETOKENS).findall
         known: dict[str, int] = {}
+        held = 0
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = [find(text or "") for text in part.column(1).to_pylist()]
-                if len(known) > WORDS_REMEMBERED:
+                if held > CHARACTERS_REMEMBERED:
                     known.clear()
+                    held = 0
                 new = {word.encode(): word for word in set().union(*texts) - known.keys()}
+                held += sum(map(len, new))
                 known.update((new[word], n) for word, n in count_pieces(list(new), scores).items())
                 tokens = [sum(map(known.__getitem__, words)) for words in texts]
                 columns = [part.column(0), pa.array(map(len, texts), pa.int64()), pa.array(tokens, pa.int64())]

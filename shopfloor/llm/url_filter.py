@@ -101,7 +101,12 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 def good_page(html: Column) -> Column:
     """Whether a page reads like prose: at least 50 words in its markup-free text, and fewer
     than one symbol for every ten words. Null pages have no outcome."""
-    text = F.regexp_replace(html, r"(?s)<(script|style|nav)\b.*?</\1>|<[^>]*+>|&[a-z]++;", " ")
+    for element in ("script", "style", "nav"):
+        # before each end mark, what the first open one begins goes; others stay, as they have no end
+        parts = F.split(html, f"</{element}>", -1)
+        cut = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda p: F.regexp_replace(p, rf"(?s)<{element}\b.*", " "))
+        html = F.when(F.size(parts) > 1, F.concat(F.array_join(cut, " "), F.lit(" "), F.element_at(parts, -1))).otherwise(html)
+    text = F.regexp_replace(html, r"<[^<>]*+>|&[a-z]++;", " ")
     words = F.size(F.filter(F.split(text, r"\s+"), lambda w: w != ""))
     symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
     return (words >= 50) & (10 * symbols < words)

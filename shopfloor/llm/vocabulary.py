@@ -14,6 +14,10 @@ ship_by_value(__name__)
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: Longer pieces hardly ever come again, and would fill a task's memory.
+LONGEST_REMEMBERED = 60
+
+
 @dataclass
 class Vocabulary:
     ids: dict[bytes, int]
@@ -56,7 +60,9 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if self.space and (not piece or piece[0].isspace()):
             raise _Irregular
-        made = self[piece] = self.encode(self.space + piece)
+        made = self.encode(self.space + piece)
+        if len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = made
         return made
 
 
@@ -64,7 +70,7 @@ class PieceEncoder:
     """Encodes texts with ``encode`` (text to bytes), remembering what it made of each piece.
 
     Byte-level vocabularies never join text across a single space, so a text is the sum of
-    its pieces, each with the space before it. At most ``limit`` pieces are remembered.
+    its pieces, each with the space before it. At most ``limit`` short pieces are remembered.
     """
 
     def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):

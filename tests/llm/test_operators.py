@@ -319,3 +319,35 @@ def test_url_rules_and_reputation(spark):
     assert (found[5].host, found[5].path, found[9].host, found[9].path) == ("", "", "new.org", "")
     nothing = spark.createDataFrame([], "host string, good boolean")
     assert url_filter.filter_urls(pages, nothing).count() == len(urls)
+
+
+#: Names that operators use for columns of their own.
+CLASHING = ["doc", "_stored_in", "_stored_at", "_likely", "_part", "_place", "_bitmap", "stretches", "keep", "digest",
+            "_pieces", "_kept", "lang_key", "source_key", "spans", "_found", "_row_a", "set_key", "component", "n_words"]
+
+
+def test_columns_of_any_name_pass_through(spark, tmp_path):
+    rows = [(i, t, "en", "a", *[f"{c}{i}" for c in CLASHING]) for i, (_, t, *_) in enumerate(ROWS)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {' string, '.join(CLASHING)} string")
+    docs.write.parquet(str(tmp_path / "docs"))
+    for table in (docs, spark.read.parquet(str(tmp_path / "docs"))):
+        for operator in (
+            exact_dedup.drop_copies, near_dedup.drop_near_copies, quality_rules.drop_poor, pii.sanitise, line_dedup.drop_repeated_lines,
+        ):
+            out = operator(table)
+            assert out.columns[: len(docs.columns)] == docs.columns
+            found = out.collect()
+            assert found or operator is quality_rules.drop_poor
+            for row in found:
+                assert [row[c] for c in CLASHING] == [f"{c}{row.doc_id}" for c in CLASHING]
+
+
+def test_rows_that_share_a_place_in_a_file_stay_apart(spark, tmp_path):
+    spark.createDataFrame([(1, "a b|c d|a b"), (2, "c d|e f|x@y.org")], "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    passages = stored.select("doc_id", F.explode(F.split("text", r"\|")).alias("text"))
+    joined = stored.join(passages.withColumnRenamed("text", "passage"), "doc_id").select("doc_id", F.col("passage").alias("text"))
+    for docs in (passages, joined):
+        assert sorted(r.text for r in exact_dedup.drop_copies(docs).collect()) == ["a b", "c d", "e f", "x@y.org"]
+        assert exact_dedup.find_copies(docs).count() == 6
+        assert sorted(r.text for r in pii.sanitise(docs).collect()) == ["[EMAIL]", "a b", "a b", "c d", "c d", "e f"]
