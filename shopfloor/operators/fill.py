@@ -4,25 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def forward_fill_by_period(df: DataFrame, entity: str, period: str, columns: Sequence[str]) -> DataFrame:
-    """Replace NULLs in ``columns`` with the latest non-NULL value of the same entity at an
+def forward_fill(measures: DataFrame, entity: str, period: str, columns: Sequence[str], carried: Column | None = None) -> DataFrame:
+    """Replace each value in ``columns`` with the latest non-NULL one of the same entity at an
     earlier or equal period, each column separately and without limit.
 
-    The measures are assumed constant within one (entity, period), as for weekly store
-    conditions shared by all departments. The fill therefore runs on the small
-    (entity, period) table, whose window partitions hold one row per period however many
-    rows an entity has, and the filled values are joined back on (entity, period). A
-    window over the full rows would put a large entity into a single task.
+    ``measures`` is meant to hold the measures themselves, about one row per entity and period,
+    and not the many rows that refer to them: those join the filled table once. Only values of
+    rows for which ``carried`` holds are used. Of several values in one period the largest counts.
     """
-    columns = list(columns)
-    per_period = df.groupBy(entity, period).agg(*[F.max(c).alias(c) for c in columns])
-    history = Window.partitionBy(entity).orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = per_period.select(
-        entity, period, *[F.last(c, ignorenulls=True).over(history).alias(c) for c in columns]
-    )
-    order = df.columns
-    return df.drop(*columns).join(filled, [entity, period]).select(*order)
+    usable = F.lit(True) if carried is None else F.coalesce(carried, F.lit(False))
+    so_far = Window.partitionBy(entity).orderBy(period)  # ends with all rows of the current period
+    latest = lambda c: F.max(F.when(usable & F.col(c).isNotNull(), F.struct(period, c))).over(so_far)[c]
+    return measures.select(*[latest(c).alias(c) if c in columns else F.col(c) for c in measures.columns])

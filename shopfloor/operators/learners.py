@@ -24,6 +24,8 @@ from shopfloor.operators.split import stratified_split
 
 @dataclass(frozen=True)
 class ForestSettings:
+    #: Rows the forest learns from at most; beyond that a stratified sample of them is drawn.
+    most_rows: int = 1_000_000
     trees: int = 300
     max_depth: int = 12
     min_rows_per_leaf: int = 20
@@ -36,6 +38,8 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class NetworkSettings:
+    #: Rows the network learns from and is checked on at most, as for the forest.
+    most_rows: int = 1_000_000
     hidden: tuple[int, ...] = (64, 32)
     max_iterations: int = 500
     iterations_per_round: int = 10
@@ -49,10 +53,20 @@ class NetworkSettings:
 ROWS_PER_TRAINING_PARTITION = 4_000
 
 
-def _training_partitions(df: DataFrame) -> int:
-    """Partitions for training rows. The forest and the network depend on how rows are
-    spread over partitions, so the count follows from the rows alone, not from the cluster."""
-    return max(1, math.ceil(df.count() / ROWS_PER_TRAINING_PARTITION))
+def training_rows(rows: DataFrame, label: str, most: int, seed: int) -> tuple[DataFrame, int]:
+    """What a model learns from, and the partitions for it.
+
+    Models of this size gain nothing from more than ``most`` rows, while every pass of the
+    training would read them all. So of a larger table a seeded sample of that many rows is
+    drawn, in which each label keeps its share; a smaller table is used whole. The forest and
+    the network depend on how rows are spread over partitions, so their count follows from the
+    rows alone, not from the cluster.
+    """
+    total = rows.count()
+    if total > most:
+        drawn = stratified_split(rows, label, 1 - most / total, seed, "_drawn")
+        rows, total = drawn.filter("_drawn = 'train'").drop("_drawn"), most
+    return rows, max(1, math.ceil(total / ROWS_PER_TRAINING_PARTITION))
 
 
 def _cached(df: DataFrame) -> DataFrame:
@@ -61,6 +75,12 @@ def _cached(df: DataFrame) -> DataFrame:
     return df
 
 
+def _without_summary(model):
+    """A copy of ``model`` without the summary of its training. The summary holds the session,
+    which can't be sent to tasks once rows have been counted with ``observe``."""
+    return model.copy()
+
+
 def balanced_class_weights(train: DataFrame, label: str) -> DataFrame:
     """One row per class: its training rows and weight ``n / (classes * n_c)``."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("train_rows"))
@@ -92,7 +112,8 @@ def train_random_forest(
     arrived.
     """
     columns = [*features, label]
-    train = train.select(*columns).repartition(_training_partitions(train), *columns).sortWithinPartitions(*columns)
+    train, parts = training_rows(train.select(*columns), label, settings.most_rows, settings.seed)
+    train = train.repartition(parts, *columns).sortWithinPartitions(*columns)
     weights = balanced_class_weights(train, label).select(label, F.col("weight").alias("_weight"))
     rows = assemble(train, features).join(F.broadcast(weights), label).select(
         "features", F.col(label).cast("double").alias("_label"), "_weight"
@@ -114,7 +135,7 @@ def train_random_forest(
             maxMemoryInMB=settings.max_memory_mb,
             cacheNodeIds=True,
         )
-        return forest.fit(rows)
+        return _without_summary(forest.fit(rows))
     finally:
         rows.unpersist()
 
@@ -151,13 +172,13 @@ def train_network(
     the best held-out accuracy are kept. MLlib's network has sigmoid hidden layers and a
     softmax output, trained with L-BFGS.
     """
+    train, parts = training_rows(train, label, settings.most_rows, settings.seed)
     parted = stratified_split(train, label, settings.validation_fraction, settings.seed, "_side")
     data = assemble(parted, features).select(
         "features", F.col(label).cast("double").alias("_label"), "_side"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     # Every optimiser iteration is a pass over the training rows: keep them cached and
     # spread over all cores.
-    parts = _training_partitions(train)
     try:
         fit_rows = _cached(data.filter(F.col("_side") == "train").drop("_side").repartition(parts))
         check_rows = _cached(data.filter(F.col("_side") == "test").drop("_side").repartition(parts))
@@ -178,7 +199,7 @@ def train_network(
             )
             if weights is not None:
                 trainer.setInitialWeights(weights)
-            model = trainer.fit(fit_rows)
+            model = _without_summary(trainer.fit(fit_rows))
             weights = model.weights
             done += steps
             score = _accuracy(model, check_rows) if check_rows.take(1) else 0.0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,34 @@ def row_count(df: DataFrame, alias: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
+class RowCounts:
+    """Counts of rows, taken while a job writes its result, so that nothing runs a second time.
+
+    A count belongs into the part of a plan that ends in the write: rows that are yet to be
+    shuffled can be counted twice when an executor is lost.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._observed: dict[str, Observation] = {}
+
+    def taken(self, name: str, df: DataFrame, rows: Column | None = None) -> DataFrame:
+        """``df``, whose rows (or what ``rows`` aggregates) will be counted as ``name``."""
+        self._observed[name] = Observation()
+        return df.observe(self._observed[name], (F.count(F.lit(1)) if rows is None else rows).alias("rows"))
+
+    def __getitem__(self, name: str) -> int:
+        """The count; waits until something has run the plan that holds it."""
+        return self._observed[name].get.get("rows") or 0
+
+    def cleaning(self, before: int | None = None) -> DataFrame:
+        """``rows_before`` and ``rows_after`` a cleaning step, and the difference."""
+        before, after = self["rows_before"] if before is None else before, self["rows_after"]
+        return self.spark.createDataFrame(
+            [(before, after, before - after)], "rows_before long, rows_after long, rows_dropped long"
+        )
+
+
 def cleaning_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows before and after a cleaning step, and the difference."""
     return (

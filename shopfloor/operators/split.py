@@ -9,7 +9,9 @@ seeded 64-bit hash of the row's columns, so reruns give the same split.
 Ranking a class by hash would put each class in one window task. Instead the hash range
 is cut into buckets: a small table of row counts per (class, bucket) locates the bucket
 where each class's quota runs out, rows below it are train, rows above are test, and only
-the rows of that one bucket per class are ranked exactly.
+the rows of that one bucket per class are ranked exactly. Equal rows are ranked as one row
+with a count, so a row that is repeated very often is no more work than any other; its copies
+are told apart only by how many of them go to either side.
 """
 
 from __future__ import annotations
@@ -48,6 +50,18 @@ def class_quotas(df: DataFrame, label: str, test_fraction: float = 0.25) -> Data
     )
 
 
+#: Copies of a row that one step writes out.
+COPIES_AT_ONCE = 10_000
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, many copies of one in several tasks."""
+    parts = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), ((F.col(times) - 1) / COPIES_AT_ONCE).cast("int"))))
+    size = F.least(F.lit(COPIES_AT_ONCE), F.col(times) - F.col("_part") * COPIES_AT_ONCE).cast("int")
+    spread = parts.withColumn(times, size).repartition(F.xxhash64("_part", *[F.col(c) for c in rows.columns]))
+    return spread.withColumn("_part", F.explode(F.sequence(F.lit(1), F.col(times)))).drop(times, "_part")
+
+
 def stratified_split(
     df: DataFrame,
     label: str,
@@ -90,12 +104,15 @@ def stratified_split(
         .when(F.col("_bucket") > F.col("_cut"), F.lit("test")),
     )
     settled = decided.filter(F.col("_side").isNotNull())
-    boundary = decided.filter(F.col("_side").isNull())
-    within = Window.partitionBy(label).orderBy("_h", *cols)
-    ranked = boundary.withColumn(
-        "_side",
-        F.when(F.col("_before") + F.row_number().over(within) <= F.col("train_quota"), F.lit("train")).otherwise(
-            F.lit("test")
-        ),
+    boundary = decided.filter(F.col("_side").isNull()).groupBy("_h", *df.columns, "_before", "train_quota").agg(
+        F.count(F.lit(1)).alias("_copies")
     )
-    return settled.unionByName(ranked).select(*df.columns, F.col("_side").alias(split_col))
+    so_far = Window.partitionBy(label).orderBy("_h", *cols, *df.columns).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("train_quota") - F.col("_before") - F.coalesce(F.sum("_copies").over(so_far), F.lit(0))
+    ranked = boundary.withColumn("_to_train", F.greatest(F.lit(0), F.least("_copies", left)))
+    sides = F.explode(F.array(
+        F.struct(F.lit("train").alias("_side"), F.col("_to_train").alias("_n")),
+        F.struct(F.lit("test").alias("_side"), (F.col("_copies") - F.col("_to_train")).alias("_n")),
+    ))
+    ranked = ranked.select(*df.columns, sides.alias("_s")).select(*df.columns, "_s.*").filter("_n > 0")
+    return settled.select(*df.columns, "_side").unionByName(_repeated(ranked, "_n")).withColumnRenamed("_side", split_col)

@@ -7,6 +7,8 @@ the ``run_*`` functions read the raw table from a folder and return one result e
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,23 +152,33 @@ def spend_threshold(rfm: DataFrame, fraction: float = TOP_FRACTION) -> DataFrame
     return exact_quantile(rfm, "Monetary", fraction=fraction, out="threshold", rows="customers")
 
 
-def customer_table(clean: DataFrame, materialize_rollup: bool = True) -> DataFrame:
+def customer_table(
+    clean: DataFrame, materialize_rollup: bool = True, counts: profiling.RowCounts | None = None
+) -> DataFrame:
     """One unlabelled row per customer (CustomerID, Recency, Frequency, Monetary,
-    DistinctProducts, Country).
+    DistinctProducts, Country). ``counts`` gets the clean lines as ``rows_after``.
 
     The table is read by several passes (thresholds, labels, summaries), so by default it
     is written to the checkpoint folder once rather than recomputed.
     """
-    rollup = with_recency(customer_rollup(clean), rfm_snapshot(clean)).select(
+    snapshot = rfm_snapshot(clean)
+    if counts:
+        snapshot = counts.taken("rows_after", snapshot, F.max("clean_lines"))
+    rollup = with_recency(customer_rollup(clean), snapshot).select(
         "CustomerID", "Recency", "Frequency", "Monetary", "DistinctProducts", "Country"
     )
     return materialize(rollup) if materialize_rollup else rollup
 
 
-def customer_rfm(clean: DataFrame, fraction: float = TOP_FRACTION, materialize_rollup: bool = True) -> DataFrame:
+def customer_rfm(
+    clean: DataFrame,
+    fraction: float = TOP_FRACTION,
+    materialize_rollup: bool = True,
+    counts: profiling.RowCounts | None = None,
+) -> DataFrame:
     """One labelled row per customer (CustomerID, Recency, Frequency, Monetary,
     DistinctProducts, Country, HighValue)."""
-    rollup = customer_table(clean, materialize_rollup)
+    rollup = customer_table(clean, materialize_rollup, counts)
     labelled = label_top(rollup, "Monetary", "HighValue", spend_threshold(rollup, fraction))
     return labelled.select(*[f.name for f in schemas.CUSTOMER_RFM.fields])
 
@@ -322,25 +334,43 @@ def run_high_value_labels_approx(spark: SparkSession, tables_dir: str) -> DataFr
     return label_top(rfm, "Monetary", "HighValue", threshold)
 
 
-def run_customer_distinct_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sketch-based distinct counts (HyperLogLog++, 1% relative standard deviation):
-    constant memory per customer however many invoices or products it has."""
-    clean = _clean(spark, tables_dir)
+#: Sketches have 2**14 registers: a relative standard deviation of 0.8%. Those of customers with
+#: few invoices or products list them, so they are small and exact.
+SKETCH_BITS = 14
+
+
+def customer_sketches(clean: DataFrame) -> DataFrame:
+    """Per customer: lines, and sketches of its invoices and products. The table can be stored,
+    and tables of different lines merged, without going back to the lines."""
     return clean.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("Invoice", 0.01).alias("Frequency"),
-        F.approx_count_distinct("StockCode", 0.01).alias("DistinctProducts"),
-    ).select(
-        "CustomerID",
-        "lines",
-        F.greatest(F.col("Frequency"), F.lit(1)).cast("bigint").alias("Frequency"),
-        F.greatest(F.col("DistinctProducts"), F.lit(1)).cast("bigint").alias("DistinctProducts"),
+        F.hll_sketch_agg("Invoice", SKETCH_BITS).alias("invoices"),
+        F.hll_sketch_agg("StockCode", SKETCH_BITS).alias("products"),
     )
 
 
+def merge_sketches(*tables_of_sketches: DataFrame) -> DataFrame:
+    """One table of sketches for the lines of all."""
+    return reduce(DataFrame.unionByName, tables_of_sketches).groupBy("CustomerID").agg(
+        F.sum("lines").alias("lines"), *[F.hll_union_agg(c).alias(c) for c in ("invoices", "products")]
+    )
+
+
+def counts_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Per customer: lines, and estimates of its distinct invoices and products, at least 1."""
+    estimate = lambda sketch: F.greatest(F.hll_sketch_estimate(sketch), F.lit(1)).cast("bigint")
+    return sketches.select(
+        "CustomerID", "lines", estimate("invoices").alias("Frequency"), estimate("products").alias("DistinctProducts")
+    )
+
+
+def run_customer_distinct_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return counts_from_sketches(customer_sketches(_clean(spark, tables_dir)))
+
+
 def rfm_csv_handoff(rfm: DataFrame, path: str) -> DataFrame:
-    """Hand the customer table to the modelling stage as a headed CSV folder (replacing
-    any earlier one) and read it back with the 7 declared column types."""
+    """Hand the customer table to the modelling stage as a headed CSV table and read it back
+    with the 7 declared column types."""
     return csv_files.round_trip(rfm, path, schemas.CUSTOMER_RFM)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopfloor import schemas
 from shopfloor.functions.columns import exact_sum, flag
 from shopfloor.operators.evaluation import roc_auc_exact
-from shopfloor.operators.fill import forward_fill_by_period
+from shopfloor.operators.fill import forward_fill
 from shopfloor.operators.learners import ForestSettings, score_forest, train_random_forest
 from shopfloor.operators.quantiles import exact_quantile
 from shopfloor.operators.split import stratified_split
@@ -77,7 +77,7 @@ def weeks_ahead(
     row), with the features of the store models. CPI and unemployment carry forward."""
     known = stores.nan_as_null(conditions)
     weeks = known.groupBy("Store", "Date").agg(*[F.max(c).alias(c) for c in known.columns if c not in ("Store", "Date")])
-    filled = forward_fill_by_period(weeks, "Store", "Date", stores.FILLED_FORWARD)
+    filled = forward_fill(weeks, "Store", "Date", stores.FILLED_FORWARD)
     ahead = filled.crossJoin(F.broadcast(last_sales)).filter(F.col("Date") > F.col("last_date")).drop("last_date")
     ahead = ahead.fillna(0.0, subset=stores.markdown_columns(ahead)).join(profiles, "Store", "left")
     return stores.encode_for_models(stores.add_calendar_and_promotion(ahead), levels)

@@ -31,6 +31,7 @@ from shopfloor.operators.learners import (
     train_network,
     train_random_forest,
 )
+from shopfloor.operators.profiling import RowCounts
 from shopfloor.operators.split import stratified_split
 from shopfloor.plans import customers, stores
 from shopfloor.session import materialize, new_work_dir
@@ -168,8 +169,11 @@ def calibration(scored: DataFrame, label: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _store_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stores.store_model_input(materialize(stores.run_store_week_features(spark, tables_dir)))
+def _store_input(spark: SparkSession, tables_dir: str, counts: RowCounts | None = None) -> DataFrame:
+    features = stores.run_store_week_features(spark, tables_dir)
+    if counts:
+        features = counts.taken("missing_feature", features, stores.missing_feature_rows())
+    return stores.store_model_input(materialize(features))
 
 
 def _customer_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,9 +295,11 @@ def model_comparison(
     tables_dir: str,
     forest: ForestSettings = ForestSettings(),
     network: NetworkSettings = NetworkSettings(),
+    counts: RowCounts | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Four result rows (store sales first, then customers) and both importance tables."""
-    store_results, store_importance = compare_models(_store_input(spark, tables_dir), STORE_SALES, forest, network)
+    """Four result rows (store sales first, then customers) and both importance tables. ``counts``
+    gets the store rows that lack a feature, as ``missing_feature``."""
+    store_results, store_importance = compare_models(_store_input(spark, tables_dir, counts), STORE_SALES, forest, network)
     customer_results, customer_importance = compare_models(_customer_input(spark, tables_dir), CUSTOMERS, forest, network)
     return store_results.unionByName(customer_results), store_importance, customer_importance
 

@@ -8,13 +8,15 @@ tables from a folder and return one result each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor import schemas
 from shopfloor.functions.columns import flag, nan_to_null, row_sum
 from shopfloor.operators import profiling
-from shopfloor.operators.fill import forward_fill_by_period
+from shopfloor.operators.fill import forward_fill
 from shopfloor.operators.quantiles import approx_quantile, exact_quantile
 from shopfloor.session import materialize, new_work_dir
 from shopfloor.sources import csv_files, tables
@@ -24,6 +26,14 @@ MARKDOWN_PREFIX = "MarkDown"
 FILLED_FORWARD = ["CPI", "Unemployment"]
 
 
+class StoreTables(NamedTuple):
+    """The inputs of the store job."""
+
+    sales: DataFrame
+    profiles: DataFrame
+    conditions: DataFrame
+
+
 def enrich_store_sales(sales: DataFrame, profiles: DataFrame, conditions: DataFrame) -> DataFrame:
     """Left-join sales to the store profile on Store and to the week's conditions on
     (Store, Date), keeping the sales' own IsHoliday.
@@ -51,32 +61,42 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.select(*[nan_to_null(c).alias(c) if c in doubles else F.col(c) for c in df.columns])
 
 
-def positive_sales(enriched: DataFrame) -> DataFrame:
+def positive_sales(rows: DataFrame) -> DataFrame:
     """Rows with positive weekly sales; zero, negative, NULL and NaN sales go. Written as a
     plain comparison (NaN compares above every number in Spark, hence the second test) so
     the Parquet scan can skip row groups with it."""
-    return nan_as_null(enriched.filter((F.col("Weekly_Sales") > 0) & ~F.isnan("Weekly_Sales")))
+    return nan_as_null(rows.filter((F.col("Weekly_Sales") > 0) & ~F.isnan("Weekly_Sales")))
 
 
-def clean_store_sales(enriched: DataFrame) -> DataFrame:
-    """Filter positive sales, zero-fill markdowns, carry CPI and unemployment forward per
-    store over weeks, and drop the rows still missing either.
+def filled_conditions(inputs: StoreTables) -> DataFrame:
+    """The weekly conditions with CPI and unemployment carried forward per store over weeks.
 
-    The order matters: the fill sees only rows kept by the sales filter, so a value on a
-    dropped row is never carried forward.
+    Only values of weeks in which the store has positive sales are carried: the cleaning drops
+    all others. A week with such sales but without conditions gets a row. The fill runs on this
+    small table, which the sales then join once.
     """
-    kept = positive_sales(enriched)
-    kept = kept.fillna(0.0, subset=markdown_columns(kept))
-    filled = forward_fill_by_period(kept, "Store", "Date", FILLED_FORWARD)
-    return filled.dropna(how="any", subset=FILLED_FORWARD)
+    sold = positive_sales(inputs.sales).select("Store", "Date", F.lit(True).alias("_sold")).distinct()
+    weeks = nan_as_null(inputs.conditions).join(sold, ["Store", "Date"], "full")
+    return forward_fill(weeks, "Store", "Date", FILLED_FORWARD, F.col("_sold")).drop("_sold")
+
 
+def _filled_sales(inputs: StoreTables) -> DataFrame:
+    return enrich_store_sales(inputs.sales, inputs.profiles, filled_conditions(inputs))
 
-def store_forward_fill(enriched: DataFrame) -> DataFrame:
+
+def clean_store_sales(inputs: StoreTables, counts: profiling.RowCounts | None = None) -> DataFrame:
+    """Join the tables, keep positive sales, zero-fill markdowns, carry CPI and unemployment
+    forward, and drop the rows still missing either. ``counts`` gets ``rows_before`` and
+    ``rows_after`` once the result is written."""
+    joined = _filled_sales(inputs)
+    kept = positive_sales(counts.taken("rows_before", joined) if counts else joined)
+    kept = kept.fillna(0.0, subset=markdown_columns(kept)).dropna(how="any", subset=FILLED_FORWARD)
+    return counts.taken("rows_after", kept) if counts else kept
+
+
+def store_forward_fill(inputs: StoreTables) -> DataFrame:
     """The positive-sales rows with CPI and unemployment carried forward, before any drop."""
-    kept = positive_sales(enriched)
-    return forward_fill_by_period(kept, "Store", "Date", FILLED_FORWARD).select(
-        "Store", "Dept", "Date", "Weekly_Sales", *FILLED_FORWARD
-    )
+    return positive_sales(_filled_sales(inputs)).select("Store", "Dept", "Date", "Weekly_Sales", *FILLED_FORWARD)
 
 
 def add_calendar_and_promotion(clean: DataFrame) -> DataFrame:
@@ -106,16 +126,16 @@ def label_high_sales(features: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def store_week_features(enriched: DataFrame, fraction: float = TOP_FRACTION, materialize_clean: bool = True) -> DataFrame:
+def store_week_features(
+    inputs: StoreTables, fraction: float = TOP_FRACTION, counts: profiling.RowCounts | None = None
+) -> DataFrame:
     """The full feature table: cleaned rows, calendar and promotion features, HighSales.
 
     The cleaned table is read for the thresholds and again for the labels, so it is written
     to the checkpoint folder once instead of replaying the joins and the fill each time.
     The thresholds are written too: their size then lets Spark broadcast them to the rows.
     """
-    clean = add_calendar_and_promotion(clean_store_sales(enriched))
-    if materialize_clean:
-        clean = materialize(clean)
+    clean = materialize(add_calendar_and_promotion(clean_store_sales(inputs, counts)))
     return label_high_sales(clean, materialize(dept_sales_threshold(clean, fraction)))
 
 
@@ -147,13 +167,9 @@ def store_model_input(features: DataFrame) -> DataFrame:
     )
 
 
-def missing_feature_rows(features: DataFrame) -> DataFrame:
-    """One row: how many feature rows the model input drops for a missing feature."""
-    return features.agg(
-        F.count_if(F.col("Size").isNull() | F.col("Temperature").isNull() | F.col("Fuel_Price").isNull()).alias(
-            "rows_dropped"
-        )
-    )
+def missing_feature_rows() -> Column:
+    """Aggregate: how many feature rows the model input drops for a missing feature."""
+    return F.count_if(F.col("Size").isNull() | F.col("Temperature").isNull() | F.col("Fuel_Price").isNull())
 
 
 # ---------------------------------------------------------------------------
@@ -161,42 +177,48 @@ def missing_feature_rows(features: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def read_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich_store_sales(
+def read_inputs(spark: SparkSession, tables_dir: str) -> StoreTables:
+    return StoreTables(
         tables.weekly_dept_sales(spark, tables_dir),
         tables.store_profiles(spark, tables_dir),
         tables.store_conditions(spark, tables_dir),
     )
 
 
+def read_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich_store_sales(*read_inputs(spark, tables_dir))
+
+
 def run_enrich_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_enriched(spark, tables_dir)
 
 
 def run_clean_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_store_sales(read_enriched(spark, tables_dir))
+    return clean_store_sales(read_inputs(spark, tables_dir))
 
 
 def run_store_forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_forward_fill(read_enriched(spark, tables_dir))
+    return store_forward_fill(read_inputs(spark, tables_dir))
 
 
 def run_store_week_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_week_features(read_enriched(spark, tables_dir))
+    return store_week_features(read_inputs(spark, tables_dir))
 
 
 def run_store_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enriched = read_enriched(spark, tables_dir)
-    return profiling.cleaning_audit(enriched, clean_store_sales(enriched))
+    """Counted in one run of the joins and the cleaning, whose rows are not kept."""
+    counts = profiling.RowCounts(spark)
+    clean_store_sales(read_inputs(spark, tables_dir), counts).write.format("noop").mode("overwrite").save()
+    return counts.cleaning()
 
 
 def run_dept_sales_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = materialize(clean_store_sales(read_enriched(spark, tables_dir)))
+    clean = materialize(clean_store_sales(read_inputs(spark, tables_dir)))
     return dept_sales_threshold(clean)
 
 
 def run_dept_sales_threshold_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_store_sales(read_enriched(spark, tables_dir))
+    clean = clean_store_sales(read_inputs(spark, tables_dir))
     return approx_quantile(clean, "Weekly_Sales", by=["Dept"], fraction=TOP_FRACTION, out="q75", rows="rows")
 
 
@@ -212,7 +234,7 @@ def run_store_type_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_store_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model table; prints how many rows a missing feature cost."""
     features = materialize(run_store_week_features(spark, tables_dir))
-    missing_feature_rows(features).show()
+    features.agg(missing_feature_rows().alias("rows_dropped")).show()
     return store_model_input(features)
 
 
@@ -220,20 +242,23 @@ def run_preview_store_features(spark: SparkSession, tables_dir: str) -> DataFram
     return profiling.preview(run_store_week_features(spark, tables_dir), ["Store", "Date", "Dept", "Weekly_Sales"])
 
 
-def read_store_csv(spark: SparkSession, csv_dir: str, null_value: str = "NA") -> DataFrame:
-    """The joined store rows from three headed CSV folders or files
-    (``<csv_dir>/<table>.csv``), read with the declared schemas; ``NA`` and empty fields
-    are missing values."""
-    read = {
-        name: csv_files.read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schemas.INPUTS[name], null_value)
+def read_csv_inputs(spark: SparkSession, csv_dir: str, null_value: str = "NA") -> StoreTables:
+    """The three tables from headed CSV folders or files (``<csv_dir>/<table>.csv``), read with
+    the declared schemas; ``NA`` and empty fields are missing values."""
+    return StoreTables(*[
+        csv_files.read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schemas.INPUTS[name], null_value)
         for name in ("weekly_dept_sales", "store_profiles", "store_conditions")
-    }
-    return enrich_store_sales(read["weekly_dept_sales"], read["store_profiles"], read["store_conditions"])
+    ])
+
+
+def read_store_csv(spark: SparkSession, csv_dir: str, null_value: str = "NA") -> DataFrame:
+    """The joined store rows from CSV files."""
+    return enrich_store_sales(*read_csv_inputs(spark, csv_dir, null_value))
 
 
 def feature_csv_handoff(features: DataFrame, path: str) -> DataFrame:
-    """Hand the feature table to the modelling stage as a headed CSV folder (replacing
-    any earlier one) and read it back with the 21 declared column types."""
+    """Hand the feature table to the modelling stage as a headed CSV table and read it back
+    with the 21 declared column types."""
     return csv_files.round_trip(features, path, schemas.STORE_WEEK_FEATURES)
 
 

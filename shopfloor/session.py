@@ -53,13 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run of a job, created and marked
-    as this library's own output so the job may replace what it writes there."""
-    from shopfloor.sources.outputs import make_own_dir
+    """A fresh folder under the checkpoint root for one run of a job."""
+    from shopfloor.sources.outputs import make_dir
 
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    make_own_dir(spark, path)
+    make_dir(spark, path)
     return path
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor import schemas
-from shopfloor.plans import stores
+from shopfloor.plans.stores import StoreTables, store_week_features
 from shopfloor.plans.customers import clean_transactions
 from shopfloor.streaming.store import BatchStore
 from shopfloor.streaming.transactions import record_rfm_batch, rfm_from_store
@@ -57,9 +57,7 @@ def store_week_features_incremental(
     def refresh() -> None:
         all_sales = store.read("weekly_dept_sales", schemas.WEEKLY_DEPT_SALES)
         all_conditions = store.read("store_conditions", schemas.STORE_CONDITIONS)
-        store.publish(
-            "store_week_features", stores.store_week_features(stores.enrich_store_sales(all_sales, profiles, all_conditions))
-        )
+        store.publish("store_week_features", store_week_features(StoreTables(all_sales, profiles, all_conditions)))
 
     for batch_id, sales, conditions in batches:
         if batch_id in store.done():

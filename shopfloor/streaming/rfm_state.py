@@ -57,11 +57,18 @@ def rfm_from_state(customers: DataFrame, invoices: DataFrame, products: DataFram
     """The labelled customer table from merged state: snapshot, Recency, distinct counts
     and the spend threshold are all computed over the whole state."""
     merged = merge_customers(customers)
-    snapshot = merged.agg(plus_one_day(F.max("last_purchase")).alias("snapshot"))
-    table = (
+    return labelled_customers(
         merged.join(distinct_counts(invoices, "Invoice", "Frequency"), "CustomerID", "left")
         .join(distinct_counts(products, "StockCode", "DistinctProducts"), "CustomerID", "left")
-        .crossJoin(F.broadcast(snapshot))
+    )
+
+
+def labelled_customers(totals: DataFrame) -> DataFrame:
+    """The labelled customer table from one row of totals per customer: last_purchase, spend,
+    Country, Frequency and DistinctProducts."""
+    snapshot = totals.agg(plus_one_day(F.max("last_purchase")).alias("snapshot"))
+    table = (
+        totals.crossJoin(F.broadcast(snapshot))
         .select(
             "CustomerID",
             elapsed_whole_days("last_purchase", "snapshot").alias("Recency"),

@@ -1,65 +1,64 @@
 """A small folder-based store for stream and incremental state.
 
-Each batch writes its outputs under ``<root>/<table>/batch=<id>``, replacing that folder
-if the batch runs again after a restart, so a batch is never counted twice. A batch is
-recorded in ``<root>/_done`` only after all its outputs are written; readers take
-only recorded batches. Everything lives under the shared checkpoint folder.
+What a batch writes goes into folders of its own, named ``<root>/<table>/<batch>-<attempt>``. A
+batch is recorded in ``<root>/_done`` only after all its outputs are written, with the attempt
+that wrote them, and readers take only those. If a batch runs again after a stop, its earlier
+attempt is never looked at, so nothing is counted twice and nothing has to be deleted.
+Everything lives under the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shopfloor.sources.outputs import path_exists, write_parquet
+from shopfloor.sources import outputs
 
-_DONE = T.StructType([T.StructField("batch", T.StringType()), T.StructField("note", T.StringType())])
+_DONE = T.StructType([T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())])
 
 
 class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        self.attempt = uuid.uuid4().hex[:12]
 
     def write(self, table: str, batch: str, df: DataFrame) -> None:
-        write_parquet(df, f"{self._path(table)}/batch={batch}")
+        df.write.parquet(f"{self.root}/{table}/{batch}-{self.attempt}")
 
-    def mark_done(self, batch: str, note: str = "") -> None:
-        self.spark.createDataFrame([(batch, note)], _DONE).coalesce(1).write.mode("append").parquet(
+    def mark_done(self, batch: str) -> None:
+        self.spark.createDataFrame([(batch, self.attempt)], _DONE).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_done"
         )
 
-    def done(self) -> list[str]:
-        """Recorded batches; only a missing ledger means none, an unreadable one is an error."""
-        return sorted({r.batch for r in self._ledger("_done")})
-
-    def _ledger(self, name: str) -> list:
-        if not path_exists(self.spark, f"{self.root}/{name}"):
+    def _ledger(self) -> list[tuple[str, str]]:
+        """Only a missing ledger means that nothing is recorded; an unreadable one is an error."""
+        if not outputs.path_exists(self.spark, f"{self.root}/_done"):
             return []
-        return self.spark.read.schema(_DONE).parquet(f"{self.root}/{name}").collect()
+        return sorted({(r.batch, r.attempt) for r in self.spark.read.schema(_DONE).parquet(f"{self.root}/_done").collect()})
+
+    def done(self) -> list[str]:
+        """Recorded batches."""
+        return [batch for batch, _ in self._ledger()]
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """All recorded batches of ``table`` (empty with ``schema`` if none)."""
-        done = self.done()
-        if not done:
+        paths = [f"{self.root}/{table}/{batch}-{attempt}" for batch, attempt in self._ledger()]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self._path(table)}/batch={b}" for b in done]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the table ``name``, then record how many batches it holds."""
-        path, batches = f"{self.root}/{name}", len(self.done())
-        write_parquet(df, path)
-        entry = self.spark.createDataFrame([(str(batches), name)], _DONE)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
-        return self.spark.read.parquet(path)
+        """Publish ``df`` as the table ``name``, labelled with how many batches it holds."""
+        folder = outputs.write_parquet(df, f"{self.root}/{name}", f"{len(self.done())}batches")
+        return self.spark.read.parquet(folder)
 
     def is_current(self, name: str) -> bool:
         """Whether the published table holds all recorded batches; false after a stop between both."""
-        return (str(len(self.done())), name) in {(r.batch, r.note) for r in self._ledger("_published")}
+        published = outputs.snapshots(self.spark, f"{self.root}/{name}")
+        return bool(published) and f"/{len(self.done())}batches-" in published[-1]
 
     def published(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        return outputs.read_parquet(self.spark, f"{self.root}/{name}")

@@ -3,11 +3,14 @@
 - ``clean_transactions_stream``: two exactly-once file-sink queries over the same source,
   one appending kept lines and one appending rejected lines with their reason. Each has
   its own checkpoint, so a restart resumes where the sink's commit log stops.
-- ``daily_revenue_stream`` and ``customer_rfm_stream``: each micro-batch is reduced to
-  small mergeable partials, written per batch id (a re-run batch replaces its own
-  output), then the result is republished from all recorded partials. Nothing is
-  dropped for lateness, so lines of any age still update their day or customer; the
-  result after the whole input has arrived equals the batch job's.
+- ``daily_revenue_stream``: each micro-batch is reduced to small mergeable partials,
+  written per batch id (a re-run batch replaces its own output), then the days it touched
+  are republished from their partials.
+- ``customer_rfm_stream``: keyed state holds what each customer has bought so far, and each
+  micro-batch updates only the customers it has lines of.
+
+Nothing is dropped for lateness, so lines of any age still update their day or customer; the
+result after the whole input has arrived equals the batch job's.
 """
 
 from __future__ import annotations
@@ -19,8 +22,10 @@ from pyspark.sql import types as T
 from shopfloor import schemas
 from shopfloor.functions.columns import EXACT_SUM_TYPE
 from shopfloor.plans.customers import clean_transactions, reject_reason
+from shopfloor.session import materialize
+from shopfloor.sources import outputs
 from shopfloor.sources.outputs import path_exists
-from shopfloor.streaming import rfm_state
+from shopfloor.streaming import customer_state, rfm_state
 from shopfloor.streaming.store import BatchStore
 
 
@@ -267,17 +272,30 @@ def customer_rfm_stream(
     publish_every_batch: bool = True,
 ) -> DataFrame:
     """Keep the labelled customer table current while lines arrive; returns the table
-    after everything now in ``source_dir`` has been processed."""
-    store = BatchStore(spark, f"{state_dir}/state")
+    after everything now in ``source_dir`` has been processed.
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        record_rfm_batch(store, clean_transactions(batch), f"{batch_id:08d}")
+    The totals of all customers are published as ``<state_dir>/totals``: each batch replaces
+    those of its own customers, which gives the same table if the batch runs again after a
+    stop. Recency and HighValue depend on all customers, so ``<state_dir>/customer_rfm`` is
+    labelled anew from the totals, never from lines or earlier batches.
+    """
+    totals, table = f"{state_dir}/totals", f"{state_dir}/customer_rfm"
+
+    def labelled() -> DataFrame:
+        parts = outputs.read_parquet(spark, totals)
+        return rfm_state.labelled_customers(materialize(customer_state.add_up(parts)))
+
+    def per_batch(updates: DataFrame, batch_id: int) -> None:
+        before = outputs.read_parquet(spark, totals) if outputs.snapshots(spark, totals) else None
+        merged = customer_state.merge_updates(before, materialize(updates))
+        outputs.write_parquet(merged, totals, f"batch{batch_id}")
         if publish_every_batch:
-            store.publish("customer_rfm", rfm_from_store(store))
+            outputs.write_parquet(labelled(), table)
 
-    _run(
-        read_line_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", f"{state_dir}/_checkpoints/rfm")
-    )
-    return rfm_from_store(store)
+    lines = read_line_stream(spark, source_dir, files_per_batch)
+    updated = customer_state.updated_totals(clean_transactions(lines)).writeStream.outputMode("update")
+    updated = updated.foreachBatch(per_batch).option("checkpointLocation", f"{state_dir}/_checkpoints/customers")
+    customer_state.with_state_settings(spark, lambda: _run(updated))
+    if not outputs.snapshots(spark, totals):
+        return spark.createDataFrame([], schemas.CUSTOMER_RFM)
+    return outputs.read_parquet(spark, table) if publish_every_batch else labelled()

@@ -77,3 +77,15 @@ def test_rfm_segments_scores(spark, sf0001):
     best = min(r.Recency for r in rows)
     assert all(r.R == 4 for r in rows if r.Recency == best)
     assert seg.filter(F.col("M") == 4).count() <= len(rows) // 4 + 1
+
+
+def test_sketches_merge_without_the_lines(spark, sf0001, tmp_path):
+    clean = customers.run_clean_transactions(spark, sf0001)
+    parts = []
+    for k in range(3):  # the parts share customers, invoices and products
+        customers.customer_sketches(clean.filter(F.col("line_no") % 3 == k)).write.parquet(f"{tmp_path}/{k}")
+        parts.append(spark.read.parquet(f"{tmp_path}/{k}"))
+    merged = customers.counts_from_sketches(customers.merge_sketches(*parts)).collect()
+    assert sorted(merged) == sorted(customers.run_customer_distinct_counts_approx(spark, sf0001).collect())
+    small = customers.customer_sketches(clean).filter("lines < 20").agg(F.max(F.length("products"))).first()[0]
+    assert small < 1000  # bytes: a list of its products, not all registers

@@ -39,7 +39,7 @@ def _tables(spark):
         ],
         schemas.STORE_CONDITIONS,
     )
-    return stores.enrich_store_sales(sales, profiles, conditions)
+    return stores.StoreTables(sales, profiles, conditions)
 
 
 def test_store_week_features_golden(spark):
@@ -80,7 +80,7 @@ def test_forward_fill_keeps_filtered_rows_and_never_crosses_stores(spark):
 
 
 def test_enrich_keeps_nan_and_repeats_on_duplicate_conditions(spark):
-    enriched = _tables(spark)
+    enriched = stores.enrich_store_sales(*_tables(spark))
     assert enriched.count() == 10
     assert [f.name for f in enriched.schema.fields] == [f.name for f in schemas.ENRICHED_STORE_SALES.fields]
 

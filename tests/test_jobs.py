@@ -9,8 +9,11 @@ import tempfile
 import pytest
 
 from shopfloor.operators.learners import ForestSettings, NetworkSettings
-from shopfloor.plans import jobs
+from shopfloor.operators.profiling import RowCounts
+from shopfloor.plans import customers_sql, jobs, stores_sql
 from shopfloor.sources.outputs import OutputInUse
+from tests.compare import assert_same, duck_rows, spark_rows
+from tests.conftest import duck_for
 
 
 def test_customer_job_writes_and_reruns(spark, sf0001):
@@ -49,3 +52,16 @@ def test_model_comparison_job(spark, sf0001):
     assert store_imp and list(store_imp[0].asDict()) == ["feature", "importance"]
     values = [float(r.importance) for r in store_imp]
     assert values == sorted(values, reverse=True) and abs(sum(values) - 1) < 1e-9
+
+
+def test_store_job_counts_rows_while_it_writes(spark, sf0001, tmp_path):
+    report = jobs.store_features_job(spark, sf0001, str(tmp_path))
+    assert_same(spark_rows(report.reports["cleaning"]), duck_rows(duck_for(sf0001), stores_sql.STORE_CLEANING_AUDIT_SQL))
+    report = jobs.customer_rfm_job(spark, sf0001, str(tmp_path))
+    assert_same(spark_rows(report.reports["cleaning"]), duck_rows(duck_for(sf0001), customers_sql.TRANSACTION_CLEANING_AUDIT_SQL))
+
+
+def test_counts_of_nothing(spark):
+    counts = RowCounts(spark)
+    counts.taken("rows_after", counts.taken("rows_before", spark.range(0)).filter("id > 1")).collect()
+    assert tuple(counts.cleaning().first()) == (0, 0, 0)

@@ -6,24 +6,55 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shopfloor.functions.columns import elapsed_whole_days
 from shopfloor.operators.learners import ForestSettings, train_random_forest
 from shopfloor.plans.customers import run_customer_rfm
 from shopfloor.sources import tables
+from shopfloor.sources import outputs
+from shopfloor.sources.csv_files import write_csv
 from shopfloor.sources.outputs import OutputInUse, write_parquet
 from shopfloor.streaming.incremental import customer_rfm_incremental
 from shopfloor.streaming.store import BatchStore
 
 
-def test_a_failed_write_can_be_repeated_but_nothing_else_is_replaced(spark, tmp_path):
+def test_readers_see_the_last_whole_table_whatever_becomes_of_later_writes(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    with pytest.raises(outputs.NotPublished):
+        outputs.read_parquet(spark, table)
+    first = outputs.write_parquet(spark.range(5), table)
+    reader = outputs.read_parquet(spark, table)
+    # the second partition fails after the first one is written
+    bad = spark.range(0, 8, numPartitions=2).select(F.when(F.col("id") < 6, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        outputs.write_parquet(bad, table)
+    assert outputs.read_parquet(spark, table).count() == 5
+
+    def while_running(folder):
+        spark.range(7).write.parquet(folder)
+        assert outputs.read_parquet(spark, table).count() == 5
+
+    second = outputs.publish(spark, table, while_running)
+    assert outputs.read_parquet(spark, table).count() == 7
+    assert reader.count() == 5  # who has begun to read can finish
+    assert outputs.snapshots(spark, table) == [first, second]
+    assert first in outputs.superseded(spark, table) and second not in outputs.superseded(spark, table)
+    with pytest.raises(AnalysisException):  # nobody mixes snapshots by accident
+        spark.read.parquet(table)
+
+
+def test_csv_tables_are_published_too(spark, tmp_path):
+    folder = write_csv(spark.range(3), f"{tmp_path}/table")
     bad = spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
     with pytest.raises(Exception, match="stopped"):
-        write_parquet(bad, f"{tmp_path}/table")
-    write_parquet(spark.range(5), f"{tmp_path}/table")
-    write_parquet(spark.range(7), f"{tmp_path}/table")
-    assert spark.read.parquet(f"{tmp_path}/table").count() == 7
+        write_csv(bad, f"{tmp_path}/table")
+    assert outputs.latest(spark, f"{tmp_path}/table") == folder
+    assert spark.read.option("header", True).csv(folder).count() == 3
+
+
+def test_folders_of_others_are_left_alone(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/other")
     with pytest.raises(OutputInUse):
         write_parquet(spark.range(5), f"{tmp_path}/other")

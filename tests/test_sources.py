@@ -126,7 +126,7 @@ def test_declared_schema_mismatch_fails(spark):
 
 
 def test_outputs_replace_only_their_own_folders(spark):
-    from shopfloor.sources.outputs import OutputInUse, write_parquet
+    from shopfloor.sources.outputs import OutputInUse, read_parquet, write_parquet
 
     root = tempfile.mkdtemp(prefix="outputs-")
     foreign = os.path.join(root, "someone_elses")
@@ -140,7 +140,7 @@ def test_outputs_replace_only_their_own_folders(spark):
     ours = os.path.join(root, "ours")
     write_parquet(df, ours)
     write_parquet(spark.range(5), ours)
-    assert spark.read.parquet(ours).count() == 5
+    assert read_parquet(spark, ours).count() == 5
 
 
 def _store_files(sales, conditions):

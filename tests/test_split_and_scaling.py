@@ -10,7 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shopfloor.operators.encoding import standardize
-from shopfloor.operators.learners import balanced_class_weights
+from pyspark.sql import functions as F
+
+from shopfloor.operators import split as splitting
+from shopfloor.operators.learners import balanced_class_weights, training_rows
 from shopfloor.operators.split import class_quotas, stratified_split
 
 
@@ -91,3 +94,42 @@ def test_quotas_exact_with_a_large_group_of_copies(spark):
     assert len(split) == len(rows)
     for c, q in expected_quotas(counts).items():
         assert sum(1 for r in split if r.y == c and r.split == "train") == q
+
+
+def test_copies_are_counted_and_written_out_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(splitting, "COPIES_AT_ONCE", 7)
+    copies = spark.range(1000).select(F.lit(7).alias("id"), F.lit(None).cast("string").alias("note"), F.lit(1).alias("y"))
+    others = spark.range(60).select((100 + F.col("id")).cast("int").alias("id"), F.lit("x").alias("note"), (F.col("id") % 2).cast("int").alias("y"))
+    df = copies.unionByName(others)
+    split = stratified_split(df, "y")
+    quotas = expected_quotas({1: 1030, 0: 30})
+    assert {r.y: r["count"] for r in split.filter("split = 'train'").groupBy("y").count().collect()} == quotas
+    counts = lambda table: sorted((r.id, r.note or "", r.y, r["count"]) for r in table.groupBy("id", "note", "y").count().collect())
+    assert counts(split) == counts(df)
+
+
+def test_models_learn_from_a_bounded_sample(spark):
+    df = spark.range(5000).select("id", (F.col("id") % 5 == 0).cast("int").alias("y"))
+    whole, parts = training_rows(df, "y", 5000, 42)
+    assert (whole.count(), parts) == (5000, 2)
+    found = []
+    for arrived in (df, df.repartition(7)):
+        sample, parts = training_rows(arrived, "y", 1000, 42)
+        assert parts == 1
+        found.append({(r.id, r.y) for r in sample.collect()})
+    assert found[0] == found[1]
+    assert len(found[0]) in (999, 1000) and abs(sum(y for _, y in found[0]) - 200) <= 1
+
+
+def test_a_billion_rows_make_hundreds_of_training_partitions():
+    class Billion:
+        count = staticmethod(lambda: 10**9)
+        columns = ["y"]
+
+    from unittest import mock
+
+    from shopfloor.operators import learners
+
+    with mock.patch.object(learners, "stratified_split"):
+        _, parts = training_rows(Billion(), "y", learners.ForestSettings.most_rows, 1)
+    assert parts == 250

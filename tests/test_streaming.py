@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.plans import customers, stores
 from shopfloor.sources import tables
-from shopfloor.streaming import incremental, transactions
+from shopfloor.streaming import customer_state, incremental, transactions
 from tests.compare import assert_same, spark_rows
 
 
@@ -83,7 +84,7 @@ def test_store_features_incremental_equals_rebuild(spark, sf0001):
     state = tempfile.mkdtemp(prefix="incremental-")
     incremental.store_week_features_incremental(spark, batches[:1], profiles, state)
     got = incremental.store_week_features_incremental(spark, batches, profiles, state)
-    expected = stores.store_week_features(stores.enrich_store_sales(sales, profiles, conditions))
+    expected = stores.store_week_features(stores.StoreTables(sales, profiles, conditions))
     assert_same(spark_rows(got), spark_rows(expected))
 
 
@@ -94,3 +95,50 @@ def test_daily_revenue_of_lines_without_invoice(spark, sf0001):
     daily = transactions.daily_revenue_stream(spark, f"{work}/source", f"{work}/daily")
     expected = transactions.daily_revenue(customers.clean_transactions(lines))
     assert_same(spark_rows(daily), spark_rows(expected), check_columns=False)
+
+
+def test_a_batch_updates_only_its_own_customers(spark, sf0001, tmp_path):
+    lines = customers.run_clean_transactions(spark, sf0001)
+    some = [r.CustomerID for r in lines.select("CustomerID").distinct().orderBy("CustomerID").limit(3).collect()]
+    source = str(tmp_path / "source")
+    raw = _lines(spark, sf0001)
+
+    def run():
+        updated = customer_state.updated_totals(customers.clean_transactions(transactions.read_line_stream(spark, source)))
+        query = updated.writeStream.outputMode("update").foreachBatch(
+            lambda rows, number: rows.write.parquet(str(tmp_path / f"batch-{number}"))
+        )
+        query = query.option("checkpointLocation", str(tmp_path / "state"))
+        customer_state.with_state_settings(spark, lambda: query.trigger(availableNow=True).start().awaitTermination())
+
+    raw.write.mode("append").parquet(source)
+    run()
+    raw.filter(F.col("CustomerID").isin(some[:1])).write.mode("append").parquet(source)
+    run()
+    second = spark.read.parquet(str(tmp_path / "batch-1"))
+    assert {r.CustomerID for r in second.select("CustomerID").distinct().collect()} == set(some[:1])
+    # the same lines again: their invoices and products are known, their spend counts twice
+    first = customer_state.add_up(spark.read.parquet(str(tmp_path / "batch-0"))).filter(F.col("CustomerID") == some[0]).first()
+    again = customer_state.add_up(second).first()
+    assert (again.Frequency, again.DistinctProducts, again.spend) == (first.Frequency, first.DistinctProducts, 2 * first.spend)
+
+
+def test_customer_stream_stopped_between_its_two_tables(spark, sf0001, tmp_path, monkeypatch):
+    lines = _lines(spark, sf0001)
+    n = lines.agg(F.max("line_no")).first()[0] + 1
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    write, calls = transactions.outputs.write_parquet, []
+
+    def stops(df, path, label=""):
+        calls.append(path)
+        if len(calls) == 4:  # the totals of the second batch are published, its table isn't
+            raise RuntimeError("stopped")
+        return write(df, path, label)
+
+    _arrive(lines, 0, n // 2, source)
+    monkeypatch.setattr(transactions.outputs, "write_parquet", stops)
+    with pytest.raises(Exception, match="stopped"):
+        transactions.customer_rfm_stream(spark, source, state, files_per_batch=1)
+    _arrive(lines, n // 2, n, source)
+    got = transactions.customer_rfm_stream(spark, source, state, files_per_batch=1)
+    assert_same(spark_rows(got), spark_rows(customers.customer_rfm(customers.clean_transactions(lines))))
