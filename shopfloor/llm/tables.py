@@ -10,7 +10,7 @@ from shopfloor.session import new_work_dir
 from shopfloor.sources.tables import table_path
 
 #: Texts travel to Python tasks in batches of about this size, however long they are.
-BATCH_BYTES = 16 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 #: Where a row is stored: the file, and the row's position in it.
 FILE, ROW = "_stored_in", "_stored_at"

@@ -73,7 +73,7 @@ class PieceEncoder:
     its pieces, each with the space before it. At most ``limit`` short pieces are remembered.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 150_000):
         self.encode, self.limit = encode, limit
         self.first, self.later = _Pieces(encode, ""), _Pieces(encode, " ")
 
