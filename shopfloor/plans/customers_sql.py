@@ -91,6 +91,24 @@ SELECT statistic,
 FROM t GROUP BY statistic
 """
 
+CUSTOMER_NET_SPEND_SQL = f"""
+WITH r AS ({CUSTOMER_RFM_SQL}),
+refunds AS (
+  SELECT CAST(CustomerID AS BIGINT) AS CustomerID, sum(CAST(-Quantity * Price AS DECIMAL(38, 10))) AS refund
+  FROM invoice_lines
+  WHERE Invoice LIKE 'C%' AND Quantity < 0 AND Price > 0 AND CustomerID IS NOT NULL AND NOT isnan(CustomerID)
+  GROUP BY ALL
+),
+net AS (
+  SELECT CustomerID, Monetary AS Purchases, CAST(coalesce(refund, 0) AS DOUBLE) AS Refunds,
+         Monetary - CAST(coalesce(refund, 0) AS DOUBLE) AS Net, HighValue
+  FROM r LEFT JOIN refunds USING (CustomerID)
+)
+SELECT CustomerID, Purchases, Refunds, Net, HighValue,
+       CAST(Net >= (SELECT quantile_cont(Net, 0.75) FROM net) AS INTEGER) AS NetHighValue
+FROM net
+"""
+
 CUSTOMER_MODEL_INPUT_SQL = f"""
 SELECT CustomerID, Recency, Frequency, DistinctProducts,
        CASE WHEN Country = 'United Kingdom' THEN 1 ELSE 0 END AS IsUK, HighValue

@@ -274,6 +274,45 @@ def run_model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     ])
 
 
+#: The cutoffs that are compared: whole percentages of the probability of class 1.
+CUTOFFS = range(1, 100)
+
+
+def cutoffs(scored: DataFrame, label: str) -> DataFrame:
+    """One row per cutoff: the rows whose probability lies above it, how many of them are truly
+    positive, and the precision and recall of flagging them; 0 where there is nothing to divide.
+
+    Each row is counted once, at the highest cutoff it passes. What passes a cutoff is then a
+    running total over a hundred rows.
+    """
+    passed = F.floor(100 * F.col("probability")).cast("int") + 1
+    for _ in range(2):  # rounding puts it one too high, or two where the probability is a cutoff
+        passed = F.when(F.col("probability") > passed / 100, passed).otherwise(passed - 1)
+    counted = scored.groupBy(F.greatest(F.lit(0), F.least(passed, F.lit(max(CUTOFFS)))).alias("cutoff")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("positive")
+    )
+    every = scored.sparkSession.createDataFrame([(c,) for c in (0, *CUTOFFS)], "cutoff int")
+    above = Window.partitionBy(F.lit(0)).orderBy(F.desc("cutoff"))
+    total = lambda name: F.coalesce(F.sum(name).over(above), F.lit(0))
+    table = every.join(counted, "cutoff", "left").select(
+        "cutoff", total("n").alias("flagged"), total("positive").alias("hits"),
+        F.sum("positive").over(Window.partitionBy(F.lit(0))).alias("positives"),
+    )
+    share = lambda of: F.coalesce(F.try_divide(F.col("hits"), F.col(of)), F.lit(0.0))
+    return table.filter("cutoff > 0").select(
+        "cutoff", "flagged", "hits", share("flagged").alias("precision"), share("positives").alias("recall")
+    )
+
+
+def run_model_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How both models trade precision for recall as their cutoff moves, on both datasets."""
+    return reduce(DataFrame.unionByName, [
+        cutoffs(scored, ds.label).select(F.lit(ds.name).alias("dataset"), F.lit(model).alias("model"), "*")
+        for ds, table in ((STORE_SALES, _store_input(spark, tables_dir)), (CUSTOMERS, _customer_input(spark, tables_dir)))
+        for model, scored in score_test_rows(table, ds).items()
+    ])
+
+
 def run_network_early_stopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The early-stopping trace of both networks: per training round, the optimiser
     iterations so far, the accuracy on the held-out tenth of the training rows, and

@@ -102,3 +102,16 @@ def test_models_are_repeatable(spark, sf0001):
     first = [tuple(r) for r in modelling.compare_models(table, modelling.CUSTOMERS, *settings)[0].collect()]
     second = [tuple(r) for r in modelling.compare_models(table.repartition(3), modelling.CUSTOMERS, *settings)[0].collect()]
     assert first == second
+
+
+def test_cutoffs_match_flagging_row_by_row(spark):
+    rows = [(c / 100, c % 3 == 0) for c in range(101)] + [(0.29, True), (0.57, False), (0.5800000001, True), (1.0, True), (0.0, True)]
+    scored = spark.createDataFrame([(p, int(y)) for p, y in rows], "probability double, y int")
+    got = {r.cutoff: tuple(r)[1:] for r in modelling.cutoffs(scored, "y").collect()}
+    assert sorted(got) == list(range(1, 100))
+    for c, found in got.items():
+        flagged = [y for p, y in rows if p > c / 100]
+        hits = sum(flagged)
+        assert found == (len(flagged), hits, hits / len(flagged), hits / sum(y for _, y in rows))
+    none = modelling.cutoffs(spark.createDataFrame([(0.2, 0)], "probability double, y int"), "y").collect()
+    assert all(r.precision == r.recall == 0 for r in none)
