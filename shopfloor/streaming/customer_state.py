@@ -43,32 +43,31 @@ class CustomerTotals(StatefulProcessor):
         self.totals = handle.getValueState("totals", _TOTALS)
         self.seen = handle.getMapState("seen", "kind string, value string", "seen boolean")
 
-    def _count_new(self, lines: pd.DataFrame, kind: str) -> int:
-        """Invoices or products among ``lines`` that this customer never had before."""
-        values = lines.loc[(lines["kind"] == kind) & lines["value"].notna(), "value"].unique()
-        new = [value for value in values if not self.seen.containsKey((kind, value))]
-        for value in new:
-            self.seen.updateValue((kind, value), (True,))
-        return len(new)
+    def _is_new(self, kind: str, value: str) -> bool:
+        """Whether this customer has an invoice or a product for the first time."""
+        if self.seen.containsKey((kind, value)):
+            return False
+        self.seen.updateValue((kind, value), (True,))
+        return True
 
     def handleInputRows(self, key, rows, timerValues):
         before = self.totals.get() if self.totals.exists() else None
-        last, spend, first, country, invoices, products = before or (None, Decimal(0), None, None, 0, 0)
-        for lines in rows:
-            invoices += self._count_new(lines, "invoice")
-            products += self._count_new(lines, "product")
-            bought = lines[lines["kind"] == "invoice"]  # each line comes once for either kind
-            if len(bought):
-                latest = bought["InvoiceDate"].max().to_pydatetime()
-                last = latest if last is None else max(last, latest)
-                with localcontext(prec=EXACT_SUM_TYPE.precision):
-                    spend += sum(bought["spend"])
-                placed = bought[bought["Country"].notna()]
-                if len(placed):
-                    earliest = placed.loc[placed["line_no"].idxmin()]
-                    if first is None or earliest["line_no"] < first:
-                        first, country = int(earliest["line_no"]), earliest["Country"]
-        now = (last, spend, first, country, invoices, products)
+        last, spend, first, country, *counts = before or (None, Decimal(0), None, None, 0, 0)
+        counts, had = dict(zip(("invoice", "product"), counts)), set()
+        with localcontext(prec=EXACT_SUM_TYPE.precision):
+            for lines in rows:
+                columns = (lines[c].tolist() for c in ("kind", "value", "InvoiceDate", "spend", "line_no", "Country"))
+                for kind, value, date, paid, line_no, place in zip(*columns):
+                    if isinstance(value, str) and (kind, value) not in had:  # not NULL
+                        had.add((kind, value))
+                        counts[kind] += self._is_new(kind, value)
+                    if kind == "invoice":  # each line comes once for either kind
+                        last = date if last is None else max(last, date)
+                        spend += paid
+                        if isinstance(place, str) and (first is None or line_no < first):
+                            first, country = line_no, place
+        last = last.to_pydatetime() if isinstance(last, pd.Timestamp) else last
+        now = (last, spend, first, country, counts["invoice"], counts["product"])
         self.totals.update(now)
         names = ["last_purchase", "spend", "first_line", "Country", "invoices", "products"]
         yield pd.DataFrame({"CustomerID": [key[0]], "share": [key[1]], **{n: pd.Series([v], dtype=object) for n, v in zip(names, now)}})
