@@ -68,20 +68,32 @@ def positive_sales(rows: DataFrame) -> DataFrame:
     return nan_as_null(rows.filter((F.col("Weekly_Sales") > 0) & ~F.isnan("Weekly_Sales")))
 
 
-def filled_conditions(inputs: StoreTables) -> DataFrame:
+def sold_weeks(sales: DataFrame) -> DataFrame:
+    """(Store, Date) of the weeks in which a store has positive sales."""
+    return positive_sales(sales).select("Store", "Date").distinct()
+
+
+def filled_conditions(conditions: DataFrame, sold: DataFrame) -> DataFrame:
     """The weekly conditions with CPI and unemployment carried forward per store over weeks.
 
-    Only values of weeks in which the store has positive sales are carried: the cleaning drops
-    all others. A week with such sales but without conditions gets a row. The fill runs on this
-    small table, which the sales then join once.
+    Only values of ``sold`` weeks are carried: the cleaning drops all others. A week with such
+    sales but without conditions gets a row. The fill runs on this small table, which the
+    sales then join once.
     """
-    sold = positive_sales(inputs.sales).select("Store", "Date", F.lit(True).alias("_sold")).distinct()
-    weeks = nan_as_null(inputs.conditions).join(sold, ["Store", "Date"], "full")
+    weeks = nan_as_null(conditions).join(sold.withColumn("_sold", F.lit(True)), ["Store", "Date"], "full")
     return forward_fill(weeks, "Store", "Date", FILLED_FORWARD, F.col("_sold")).drop("_sold")
 
 
 def _filled_sales(inputs: StoreTables) -> DataFrame:
-    return enrich_store_sales(inputs.sales, inputs.profiles, filled_conditions(inputs))
+    filled = filled_conditions(inputs.conditions, sold_weeks(inputs.sales))
+    return enrich_store_sales(inputs.sales, inputs.profiles, filled)
+
+
+def keep_complete_sales(filled: DataFrame) -> DataFrame:
+    """Of joined and filled rows those with positive sales, CPI and unemployment; missing
+    markdowns become zero."""
+    kept = positive_sales(filled)
+    return kept.fillna(0.0, subset=markdown_columns(kept)).dropna(how="any", subset=FILLED_FORWARD)
 
 
 def clean_store_sales(inputs: StoreTables, counts: profiling.RowCounts | None = None) -> DataFrame:
@@ -89,9 +101,9 @@ def clean_store_sales(inputs: StoreTables, counts: profiling.RowCounts | None =
     forward, and drop the rows still missing either. ``counts`` gets ``rows_before`` and
     ``rows_after`` once the result is written."""
     joined = _filled_sales(inputs)
-    kept = positive_sales(counts.taken("rows_before", joined) if counts else joined)
-    kept = kept.fillna(0.0, subset=markdown_columns(kept)).dropna(how="any", subset=FILLED_FORWARD)
-    return counts.taken("rows_after", kept) if counts else kept
+    if counts is None:
+        return keep_complete_sales(joined)
+    return counts.taken("rows_after", keep_complete_sales(counts.taken("rows_before", joined)))
 
 
 def store_forward_fill(inputs: StoreTables) -> DataFrame:

@@ -43,12 +43,17 @@ class BatchStore:
         """Recorded batches."""
         return [batch for batch, _ in self._ledger()]
 
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """All recorded batches of ``table`` (empty with ``schema`` if none)."""
-        paths = [f"{self.root}/{table}/{batch}-{attempt}" for batch, attempt in self._ledger()]
-        if not paths:
+    def read(self, table: str, schema: T.StructType, running: str | None = None) -> DataFrame:
+        """All recorded batches of ``table`` (empty with ``schema`` if none), and what this
+        store has written for the ``running`` batch, which isn't recorded yet."""
+        batches = self._ledger() + ([(running, self.attempt)] if running is not None else [])
+        if not batches:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{batch}-{attempt}" for batch, attempt in batches])
+
+    def read_batch(self, table: str, schema: T.StructType, running: str) -> DataFrame:
+        """What this store has written for the ``running`` batch."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{running}-{self.attempt}")
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the table ``name``, labelled with how many batches it holds."""

@@ -88,6 +88,21 @@ def test_store_features_incremental_equals_rebuild(spark, sf0001):
     assert_same(spark_rows(got), spark_rows(expected))
 
 
+def test_late_store_rows_rewrite_only_their_store_from_their_week_on(spark, sf0001, tmp_path):
+    sales, conditions = tables.weekly_dept_sales(spark, sf0001), tables.store_conditions(spark, sf0001)
+    profiles = tables.store_profiles(spark, sf0001)
+    some = sales.agg(F.max("Store"), F.expr("percentile_approx(Date, 0.7)")).first()
+    late = (F.col("Store") == some[0]) & (F.col("Date") == F.lit(some[1]))
+    nothing = sales.limit(0), conditions.limit(0)
+    batches = [("first", sales.filter(~late), conditions.filter(~late)), ("empty", *nothing), ("a late one", sales.filter(late), conditions.filter(late))]
+    got = incremental.store_week_features_incremental(spark, batches, profiles, str(tmp_path))
+    expected = stores.store_week_features(stores.StoreTables(sales, profiles, conditions))
+    assert_same(spark_rows(got), spark_rows(expected))
+    rewritten = spark.read.parquet(*map(str, (tmp_path / "state" / "rows").glob("a late one-*")))
+    assert rewritten.count() == expected.filter((F.col("Store") == some[0]) & (F.col("Date") >= F.lit(some[1]))).count() > 0
+    assert incremental.read_store_week_features(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_daily_revenue_of_lines_without_invoice(spark, sf0001):
     lines = _lines(spark, sf0001).withColumn("Invoice", F.lit(None).cast("string"))
     work = tempfile.mkdtemp(prefix="stream-")
