@@ -39,6 +39,39 @@ GENERALISE_BITS = 1.0
 
 _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string>>"
 
+#: Steps whose results are gathered before they join the others, and code points in a block of
+#: text. Adding to one long array at each step, or counting to a place from the start of a long
+#: text, would take quadratic time.
+_STEPS, _BLOCK = 256, 4096
+
+
+def _walk(count: str, at: str, parts: str, kind: str, result: str) -> str:
+    """Go through i = 0 to ``count`` - 1 with a position ``seen.at``, which ``at`` moves on.
+    ``result`` is made of the last position, ``done.at``, and all arrays ``parts`` (of type
+    ``kind``) in ``flatten(done.parts)``."""
+    return f"""
+        aggregate(
+          sequence(0, ({count} - 1) DIV {_STEPS}),
+          named_struct('at', 0, 'parts', CAST(array() AS array<{kind}>)),
+          (done, group) -> aggregate(
+            sequence(group * {_STEPS}, least(group * {_STEPS} + {_STEPS}, {count}) - 1),
+            named_struct('at', done.at, 'parts', CAST(array() AS {kind})),
+            (seen, i) -> named_struct('at', {at}, 'parts', concat(seen.parts, {parts})),
+            seen -> named_struct('at', seen.at, 'parts', concat(done.parts, array(seen.parts)))),
+          done -> {result})"""
+
+
+def _with_blocks(text: str, result: str) -> str:
+    """``result``, in which ``blocks`` are the blocks of ``text``, cut once."""
+    return f"transform(array(regexp_extract_all({text}, r'(?s).{{1,{_BLOCK}}}', 0)), blocks -> {result})[0]"
+
+
+def _cut(start: str, length: str) -> str:
+    """So many code points from ``start`` on, counted from 0, of the text in ``blocks``."""
+    inside = f"({start}) % {_BLOCK}"
+    held = f"slice(blocks, CAST(({start}) DIV {_BLOCK} AS INT) + 1, CAST(({inside} + {length}) DIV {_BLOCK} AS INT) + 1)"
+    return f"substring(array_join({held}, ''), {inside} + 1, {length})"
+
 
 def _with_spans(rows: DataFrame, pattern: str, kind_no: int, kind: str, valid: str, where: str) -> DataFrame:
     """Add the spans of one kind to the array column ``spans``: leftmost matches that don't
@@ -46,19 +79,10 @@ def _with_spans(rows: DataFrame, pattern: str, kind_no: int, kind: str, valid: s
     for which ``where`` holds are searched."""
     cut = rows.withColumn("_found", F.when(F.expr(where), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))
     cut = cut.withColumn("_between", F.when(F.size("_found") > 0, F.split("text", pattern, -1)))
-    match = "get(_found, i)"
-    spans = F.expr(f"""
-        aggregate(
-          sequence(0, size(_found)),
-          named_struct('at', 0, 'spans', CAST(array() AS {_SPANS})),
-          (seen, i) -> named_struct(
-            'at', seen.at + length(_between[i]) + coalesce(length({match}), 0),
-            'spans', IF({valid.format(m=match)},
-              concat(seen.spans, array(named_struct(
-                'start', seen.at + length(_between[i]), 'kind_no', {kind_no},
-                'end', seen.at + length(_between[i]) + length({match}), 'kind', '{kind}'))),
-              seen.spans)),
-          seen -> seen.spans)""")
+    start = "seen.at + length(_between[i])"
+    span = f"named_struct('start', {start}, 'kind_no', {kind_no}, 'end', {start} + length(_found[i]), 'kind', '{kind}')"
+    parts = f"IF({valid.format(m='_found[i]')}, array({span}), CAST(array() AS {_SPANS}))"
+    spans = F.expr(_walk("size(_found)", f"{start} + length(_found[i])", parts, _SPANS, "flatten(done.parts)"))
     found = F.when(F.size("_found") > 0, F.concat("spans", spans)).otherwise(F.col("spans"))
     return cut.withColumn("spans", found).drop("_found", "_between")
 
@@ -107,28 +131,25 @@ def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
 def _analyse(rows: DataFrame, work: str) -> tuple[DataFrame, DataFrame | None]:
     """The base spans of each stored row, and the revealing terms in each row that has any."""
     # the text with blanks for protected values, whose parts are no words beside another value
-    bare = F.expr("""
-        aggregate(
-          spans,
-          named_struct('at', 0, 'parts', CAST(array() AS array<string>)),
-          (done, s) -> named_struct(
-            'at', greatest(done.at, s.end),
-            'parts', concat(done.parts, array(
-              substring(text, done.at + 1, greatest(s.start - done.at, 0)),
-              repeat(' ', greatest(s.end - greatest(s.start, done.at), 0))))),
-          done -> concat(array_join(done.parts, ''), substring(text, done.at + 1)))""")
-    # one code point more on each side shows whether the outermost word is cut
-    around = F.expr(rf"""
-        transform(spans, s -> named_struct(
-          'value', lower(substring(text, s.start + 1, s.end - s.start)),
-          'words', array_distinct(regexp_extract_all(lower(concat(
-             regexp_replace(IF(s.start > {CONTEXT}, substring(_bare, s.start - {CONTEXT}, {CONTEXT} + 1),
-                               concat(' ', substring(_bare, 1, s.start))), r'^\p{{L}}++', ''), ' ',
-             regexp_replace(concat(substring(_bare, s.end + 1, {CONTEXT} + 1),
-                                   IF(s.end + {CONTEXT} < length(_bare), '', ' ')), r'\p{{L}}+\z', ''))),
-             r'{TERM}', 0))))""")
-    found = with_base_spans(rows).withColumn("_bare", F.when(F.size("spans") > 0, bare))
-    found = stored(found.select("doc_id", FILE, ROW, "spans", around.alias("mentions")), work, "spans")
+    before = "greatest(spans[i].start - seen.at, 0)"
+    blank = "repeat(' ', greatest(spans[i].end - greatest(spans[i].start, seen.at), 0))"
+    bare = F.expr(_with_blocks("text", _walk(
+        "size(spans)", "greatest(seen.at, spans[i].end)", f"array({_cut('seen.at', before)}, {blank})", "array<string>",
+        "concat(array_join(flatten(done.parts), ''), substring(text, done.at + 1))",
+    )))
+    # one code point more on each side, or a blank, shows whether the outermost word is cut
+    left = _cut(f"greatest(s.start - {CONTEXT}, 0)", f"least(s.start, {CONTEXT}) + 1")
+    right = _cut("s.end + 1", f"{CONTEXT} + 1")
+    words = rf"concat(regexp_replace({left}, r'^\p{{L}}++', ''), ' ', regexp_replace({right}, r'\p{{L}}+\z', ''))"
+    value = _cut("s.start", "s.end - s.start")
+    values = F.expr(_with_blocks("text", f"transform(spans, s -> lower({value}))"))
+    around = F.expr(_with_blocks("concat(' ', _bare, ' ')", f"""
+        zip_with(spans, _values, (s, value) -> named_struct(
+          'value', value, 'words', array_distinct(regexp_extract_all(lower({words}), r'{TERM}', 0))))"""))
+    some = F.size("spans") > 0
+    found = with_base_spans(rows).withColumns({"_bare": F.when(some, bare), "_values": F.when(some, values)})
+    mentions = F.when(some, around).alias("mentions")
+    found = stored(found.select("doc_id", FILE, ROW, "spans", mentions), work, "spans")
     terms = stored(revealing_terms(found, rows), work, "revealing")
     if terms.isEmpty():
         return found, None
@@ -184,17 +205,13 @@ def sanitise(docs: DataFrame) -> DataFrame:
     rows = with_base_spans(rows)
     if holding is not None:
         rows = _with_term_spans(rows)
-    rebuilt = F.expr("""
-        aggregate(
-          spans,
-          named_struct('at', 0, 'parts', CAST(array() AS array<string>)),
-          (done, s) -> named_struct(
-            'at', greatest(done.at, s.end),
-            'parts', IF(s.start >= done.at,
-              concat(done.parts, array(substring(text, done.at + 1, s.start - done.at),
-                                       IF(s.kind = 'removed', '', concat('[', upper(s.kind), ']')))),
-              done.parts)),
-          done -> concat(array_join(done.parts, ''), substring(text, done.at + 1)))""")
+    mark = "IF(spans[i].kind = 'removed', '', concat('[', upper(spans[i].kind), ']'))"
+    parts = f"array({_cut('seen.at', 'spans[i].start - seen.at')}, {mark})"
+    rebuilt = F.expr(_with_blocks("text", _walk(
+        "size(spans)", "greatest(seen.at, spans[i].end)",
+        f"IF(spans[i].start >= seen.at, {parts}, CAST(array() AS array<string>))", "array<string>",
+        "concat(array_join(flatten(done.parts), ''), substring(text, done.at + 1))",
+    )))
     clean = F.when(F.size("spans") > 0, rebuilt).otherwise(F.col("doc.text"))
     return rows.select(*[clean.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
