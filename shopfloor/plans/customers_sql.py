@@ -211,3 +211,16 @@ SELECT cohort, months_since, cohort_size, coalesce(n, 0) AS active_customers,
        coalesce(n, 0) / cohort_size AS retention, coalesce(spent, 0) AS revenue
 FROM g LEFT JOIN a USING (cohort, months_since)
 """
+
+# For every product, the ten products that share most invoices with it.
+BOUGHT_TOGETHER_SQL = f"""
+WITH i AS (SELECT DISTINCT Invoice, StockCode FROM ({CLEAN_LINES_SQL}) WHERE Invoice IS NOT NULL AND StockCode IS NOT NULL),
+h AS (SELECT StockCode, count(*) AS held FROM i GROUP BY 1),
+p AS (SELECT a.StockCode, b.StockCode AS OtherCode, count(*) AS together
+      FROM i a JOIN i b ON a.Invoice = b.Invoice AND a.StockCode <> b.StockCode GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY StockCode ORDER BY together DESC, OtherCode) AS position FROM p)
+SELECT r.StockCode, position, OtherCode, together, together / h.held AS share,
+       together / h.held / (o.held / (SELECT count(DISTINCT Invoice) FROM i)) AS lift
+FROM r JOIN h ON r.StockCode = h.StockCode JOIN h o ON r.OtherCode = o.StockCode
+WHERE position <= 10
+"""
