@@ -115,3 +115,12 @@ def test_cutoffs_match_flagging_row_by_row(spark):
         assert found == (len(flagged), hits, hits / len(flagged), hits / sum(y for _, y in rows))
     none = modelling.cutoffs(spark.createDataFrame([(0.2, 0)], "probability double, y int"), "y").collect()
     assert all(r.precision == r.recall == 0 for r in none)
+
+
+def test_a_large_training_set_has_few_partitions(spark):
+    from shopfloor.operators.learners import MOST_TRAINING_PARTITIONS, training_rows
+
+    rows = spark.range(200_000).selectExpr("id AS x", "CAST(id % 2 AS int) AS y")
+    kept, parts = training_rows(rows, "y", 1_000_000, 42)
+    assert kept.count() == 200_000 and parts == MOST_TRAINING_PARTITIONS
+    assert training_rows(rows.limit(9_000), "y", 1_000_000, 42)[1] == 3
