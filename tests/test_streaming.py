@@ -157,3 +157,9 @@ def test_customer_stream_stopped_between_its_two_tables(spark, sf0001, tmp_path,
     _arrive(lines, n // 2, n, source)
     got = transactions.customer_rfm_stream(spark, source, state, files_per_batch=1)
     assert_same(spark_rows(got), spark_rows(customers.customer_rfm(customers.clean_transactions(lines))))
+
+
+def test_customer_totals_are_kept_without_python(spark, sf0001, tmp_path):
+    _lines(spark, sf0001).write.parquet(str(tmp_path / "source"))
+    updated = customer_state.updated_totals(customers.clean_transactions(transactions.read_line_stream(spark, str(tmp_path / "source"))))
+    assert "Py" not in updated._jdf.queryExecution().analyzed().toString()
