@@ -124,3 +124,33 @@ def test_a_large_training_set_has_few_partitions(spark):
     kept, parts = training_rows(rows, "y", 1_000_000, 42)
     assert kept.count() == 200_000 and parts == MOST_TRAINING_PARTITIONS
     assert training_rows(rows.limit(9_000), "y", 1_000_000, 42)[1] == 3
+
+
+def test_the_network_sees_equal_rows_as_often_as_they_occur(spark):
+    """Slope and loss over counted rows are those over all rows, and the slope is that of the loss."""
+    import numpy as np
+
+    from shopfloor.operators.learners import counted_rows
+    from shopfloor.operators.network import first_weights, loss_and_slope, row_blocks
+
+    rows = spark.range(300).selectExpr("(id % 7) / 7D AS a", "(id % 3) / 3D AS b", "CAST(id % 2 AS int) AS y")
+    counted = counted_rows(rows, 3)
+    assert counted.count() == 42
+    sizes, weights = [2, 4, 3, 2], first_weights([2, 4, 3, 2], 1)
+    blocks = row_blocks(counted, ["a", "b"], "y", "_count", 5)
+    loss, slope = loss_and_slope(blocks, sizes, weights)
+    plain = loss_and_slope(row_blocks(rows.selectExpr("*", "1 AS n"), ["a", "b"], "y", "n", 100), sizes, weights)
+    assert loss == pytest.approx(plain[0]) and np.allclose(slope, plain[1])
+    for at in (0, 9, 20, len(weights) - 1):
+        moved = weights.copy()
+        moved[at] += 1e-5
+        assert (loss_and_slope(blocks, sizes, moved)[0] - loss) / 1e-5 == pytest.approx(slope[at], abs=1e-4)
+
+
+def test_the_forest_splits_few_distinct_rows_with_many_copies(spark):
+    from shopfloor.operators.learners import score_forest, train_random_forest
+
+    rows = spark.range(4_000).selectExpr("CAST(id % 4 AS double) AS a", "CAST(id % 4 >= 2 AS int) AS y")
+    model = train_random_forest(rows, ["a"], "y", ForestSettings(trees=5))
+    scored = score_forest(model, rows.distinct(), ["a"]).collect()
+    assert len(scored) == 4 and all(r.prediction == r.y for r in scored)
