@@ -154,3 +154,20 @@ def test_the_forest_splits_few_distinct_rows_with_many_copies(spark):
     model = train_random_forest(rows, ["a"], "y", ForestSettings(trees=5))
     scored = score_forest(model, rows.distinct(), ["a"]).collect()
     assert len(scored) == 4 and all(r.prediction == r.y for r in scored)
+
+
+def test_a_forest_is_the_mean_of_trees_from_several_fits(spark, monkeypatch):
+    from shopfloor.operators import learners
+
+    monkeypatch.setattr(learners, "TREES_PER_FIT", 4)
+    monkeypatch.setattr(learners, "ROWS_PER_TRAINING_PARTITION", 500)
+    rows = spark.range(2_000).selectExpr("CAST(id % 50 AS double) AS a", "CAST(id % 7 AS double) AS b", "CAST(id % 50 + id % 7 > 30 AS int) AS y")
+    model = learners.train_random_forest(rows, ["a", "b"], "y", ForestSettings(trees=10, max_depth=3))
+    assert [part.getNumTrees for part in model.parts] == [4, 3, 3]
+    trees = [tree for part in model.parts for tree in part.trees]
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in trees}) > 4  # each fit grows trees of its own
+    some = rows.distinct().limit(20)
+    for r in learners.score_forest(model, some, ["a", "b"]).collect():
+        votes = [tree.predictProbability(learners.Vectors.dense([r.a, r.b]))[1] for tree in trees]
+        assert r.probability == pytest.approx(sum(votes) / 10) and r.prediction == int(r.probability > 0.5)
+    assert sum(model.featureImportances.toArray()) == pytest.approx(1.0)
