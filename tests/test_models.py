@@ -171,3 +171,34 @@ def test_a_forest_is_the_mean_of_trees_from_several_fits(spark, monkeypatch):
         votes = [tree.predictProbability(learners.Vectors.dense([r.a, r.b]))[1] for tree in trees]
         assert r.probability == pytest.approx(sum(votes) / 10) and r.prediction == int(r.probability > 0.5)
     assert sum(model.featureImportances.toArray()) == pytest.approx(1.0)
+
+
+def test_both_models_are_trained_at_the_same_time(spark, monkeypatch):
+    """Each training waits until the other one has begun."""
+    from threading import Barrier
+
+    both = Barrier(2, timeout=20)
+    scores = spark.createDataFrame([(1.0, 0.5)], "y double, probability double")
+    monkeypatch.setattr(modelling, "split_table", lambda table, ds: table)
+    monkeypatch.setattr(modelling, "fit_forest", lambda *_: both.wait())
+    monkeypatch.setattr(modelling, "fit_network", lambda *_: (both.wait(), None, None))
+    monkeypatch.setattr(modelling, "forest_scores", lambda *_: scores)
+    monkeypatch.setattr(modelling, "network_scores", lambda *_: scores)
+    assert list(modelling.score_test_rows(scores, modelling.CUSTOMERS)) == [modelling.FOREST, modelling.NETWORK]
+
+
+@pytest.mark.parametrize("run", ["run_model_calibration"])
+def test_both_datasets_are_worked_on_at_the_same_time(spark, monkeypatch, run):
+    from threading import Barrier
+
+    both = Barrier(2, timeout=20)
+
+    def scored(table, ds, *_):
+        both.wait()
+        rows = spark.createDataFrame([(1, 1, 0.7), (0, 0, 0.2)], f"{ds.label} int, prediction int, probability double")
+        return {modelling.FOREST: rows}
+
+    monkeypatch.setattr(modelling, "_store_input", lambda *_: None)
+    monkeypatch.setattr(modelling, "_customer_input", lambda *_: None)
+    monkeypatch.setattr(modelling, "score_test_rows", scored)
+    assert {r.dataset for r in getattr(modelling, run)(spark, "").collect()} == {"store sales", "customers"}
