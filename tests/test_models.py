@@ -187,7 +187,7 @@ def test_both_models_are_trained_at_the_same_time(spark, monkeypatch):
     assert list(modelling.score_test_rows(scores, modelling.CUSTOMERS)) == [modelling.FOREST, modelling.NETWORK]
 
 
-@pytest.mark.parametrize("run", ["run_model_calibration", "run_model_confusion_matrices"])
+@pytest.mark.parametrize("run", ["run_model_calibration", "run_model_confusion_matrices", "run_model_cutoffs"])
 def test_both_datasets_are_worked_on_at_the_same_time(spark, monkeypatch, run):
     from threading import Barrier
 
