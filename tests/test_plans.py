@@ -40,3 +40,9 @@ def test_filters_reach_the_scan(spark, sf0001):
 def test_thresholds_are_broadcast_to_the_rows(spark, sf0001):
     plan = _plan(stores.run_store_week_features(spark, sf0001))
     assert "BroadcastHashJoin [Dept" in plan and "SortMergeJoin" not in plan
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_grouped(spark, sf0001):
+    """A task that groups all lines it reads from a file would hold millions of them."""
+    plan = customers.run_repeated_invoice_lines(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression [line_no") < plan.index("Relation")
