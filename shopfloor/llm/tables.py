@@ -6,12 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.session import new_work_dir
+from shopfloor.session import bound_batches, new_work_dir
 from shopfloor.sources.tables import table_path
 
-#: Texts travel to Python tasks in batches of about this size, however long they are.
-BATCH_BYTES = 4 * 1024 * 1024
-
 #: Where a row is stored: the file, and the row's position in it.
 FILE, ROW = "_stored_in", "_stored_at"
 
@@ -36,11 +33,6 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches by size: a count of rows alone would let long texts fill a worker."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-
-
 def whole(docs: DataFrame) -> Column:
     """All columns of ``docs`` as one column ``doc``. Operators that return the rows they were
     given carry them like this, so that no column can clash with one of their own."""

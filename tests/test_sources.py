@@ -200,3 +200,29 @@ def test_sheet_order_has_no_limit(spark):
     schema = T.StructType([T.StructField("v", T.LongType())])
     rows = workbooks.read_workbooks(spark, folder, schema).orderBy("_row_order").collect()
     assert [r.v for r in rows] == list(range(4_101))
+
+
+def test_workbooks_reach_a_task_one_by_one(spark, monkeypatch):
+    """Those of one partition together could fill its memory."""
+    from shopfloor import session
+
+    read = workbooks._header_reader
+
+    def counted(renamed):
+        def one_each(batches):
+            for batch in batches:
+                assert len(batch) == 1
+                yield from read(renamed)(iter([batch]))
+
+        return one_each
+
+    monkeypatch.setattr(session, "BATCH_BYTES", 1)
+    monkeypatch.setattr(workbooks, "_header_reader", counted)
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    for i in range(12):
+        _workbook(os.path.join(folder, f"{i}.xlsx"), [("s", [[_inline("A1", "v")], [_num("A2", i)]])], [])
+    try:
+        assert workbooks.read_workbooks(spark, folder, T.StructType([T.StructField("v", T.LongType())])).count() == 12
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", limit)
