bought_together: size tasks by the pairs they count

Symptom: bought_together spills to disk where it counts pairs of products, as one task holds a count for every different pair it forms.
Evidence: On 7.1 million invoice lines the largest task took 319 MB, in the stage that forms 72 million pairs from 4.8 million basket rows in 12 tasks; with a small heap only this stage spilled.
Fix: The number of tasks now follows the pairs to form instead of the size of the baskets, and pairs are counted and ranked by product numbers, which take less room than codes and keep their order.
Effect: at 1 GB of input CPU 2040 -> 1354 s, shuffle 4.73 -> 6.02 GB, spill 0.70 -> 0.00 GB, read 1.15 -> 1.25 GB, longest task 73 -> 12 s, peak JVM execution memory of a task 1309 -> 612 MB; at 6 GB of input CPU 10206 -> 7638 s, shuffle 28.10 -> 36.19 GB, spill 7.95 -> 3.05 GB, read 6.94 -> 7.56 GB, longest task 66 -> 36 s, peak JVM execution memory of a task 1309 -> 906 MB; with hot keys, at 1 GB of input CPU 1422 -> 1434 s, shuffle 3.95 -> 4.67 GB, spill 0.49 -> 0.00 GB, read 1.04 -> 1.14 GB, longest task 52 -> 15 s, peak JVM execution memory of a task 1275 -> 545 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from shopfloor.session import materialize
 COMPANIONS = 10
 #: Products of a basket that one task pairs with the whole basket; larger baskets are shared out.
 SHARE = 1000
+#: Pairs that one task forms and counts, which bounds the counts it holds.
+PAIRS_PER_TASK = 2_000_000
 
 
 def baskets(clean: DataFrame) -> DataFrame:
@@ -19,18 +23,30 @@ def baskets(clean: DataFrame) -> DataFrame:
     return clean.select("Invoice", "StockCode").dropna().distinct()
 
 
-def pair_counts(items: DataFrame, share: int = SHARE) -> DataFrame:
+def numbered_products(items: DataFrame) -> DataFrame:
+    """Each product with the number of baskets that hold it, and a number that rises with its code."""
+    held = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("held"))
+    in_order = held.repartitionByRange("StockCode").sortWithinPartitions("StockCode")
+    return materialize(in_order.withColumn("product", F.monotonically_increasing_id()))
+
+
+def pair_counts(items: DataFrame, share: int = SHARE, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """How many baskets hold both StockCode and OtherCode, where StockCode comes first.
 
-    Pairs are counted in the tasks that form them, so only counts are shuffled. A basket of
-    more than ``share`` products is dealt to several tasks, each with a part of its products.
+    Pairs are counted in the tasks that form them, so only counts are shuffled. As a task holds
+    a count for each different pair, the number of tasks follows the pairs to form, not the much
+    smaller baskets. A basket of more than ``share`` products is dealt to several tasks, each with
+    a part of its products.
     """
-    shares = items.groupBy("Invoice").agg(F.ceil(F.count(F.lit(1)) / share).cast("int").alias("shares"))
-    items = items.join(shares, "Invoice")
+    sizes = materialize(items.groupBy("Invoice").agg(F.count(F.lit(1)).alias("size")))
+    pairs = sizes.agg(F.sum(F.col("size") * (F.col("size") - 1) / 2)).first()[0] or 0
+    tasks = max(1, math.ceil(pairs / pairs_per_task))
+    items = items.join(sizes.select("Invoice", F.ceil(F.col("size") / share).cast("int").alias("shares")), "Invoice")
     first = items.select("Invoice", "StockCode", F.pmod(F.xxhash64("StockCode"), "shares").cast("int").alias("share"))
     other = items.select(
         "Invoice", F.col("StockCode").alias("OtherCode"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
     )
+    first, other = (side.repartition(tasks, "Invoice", "share") for side in (first, other))
     pairs = first.join(other, ["Invoice", "share"]).filter(F.col("StockCode") < F.col("OtherCode"))
     return pairs.groupBy("StockCode", "OtherCode").agg(F.count(F.lit(1)).alias("together"))
 
@@ -40,17 +56,19 @@ def bought_together(clean: DataFrame, companions: int = COMPANIONS, share: int =
 
     share: of the baskets with StockCode, how many also hold OtherCode. lift: that share
     against OtherCode's share of all baskets. Ties go to the first code in byte order, and a
-    product that was always bought alone has no row.
+    product that was always bought alone has no row. Pairs are counted and ranked by the
+    products' numbers, which take less room than their codes.
     """
     items = materialize(baskets(clean))
-    held = materialize(items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("held")))
+    products = numbered_products(items)
     total = items.agg(F.count_distinct("Invoice").alias("baskets"))
-    both_ways = pair_counts(items, share).selectExpr(
-        "stack(2, StockCode, OtherCode, together, OtherCode, StockCode, together) AS (StockCode, OtherCode, together)"
+    numbers = items.join(products, "StockCode").select("Invoice", F.col("product").alias("StockCode"))
+    both_ways = pair_counts(numbers, share).selectExpr(
+        "stack(2, StockCode, OtherCode, together, OtherCode, StockCode, together) AS (product, other, together)"
     )
-    most = Window.partitionBy("StockCode").orderBy(F.desc("together"), "OtherCode")
+    most = Window.partitionBy("product").orderBy(F.desc("together"), "other")
     best = both_ways.withColumn("position", F.row_number().over(most)).filter(F.col("position") <= companions)
-    best = best.join(held, "StockCode").join(held.toDF("OtherCode", "other_held"), "OtherCode")
+    best = best.join(products, "product").join(products.toDF("OtherCode", "other_held", "other"), "other")
     part = F.col("together") / F.col("held")
     return best.crossJoin(F.broadcast(total)).select(  # one row
         "StockCode", "position", "OtherCode", "together",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -19,6 +20,30 @@ def test_baskets_count_once_and_large_ones_are_shared_out(spark):
     assert baskets.bought_together(clean.limit(0)).count() == 0
 
 
+def test_tasks_that_count_pairs_follow_the_pairs(spark):
+    """Ten baskets of 20 products form 1,900 pairs, far more than the 200 rows they come from."""
+    items = spark.range(200).selectExpr("CAST(id DIV 20 AS string) AS Invoice", "CAST(id % 20 + id DIV 100 AS string) AS StockCode")
+    counted = baskets.pair_counts(items, pairs_per_task=100)
+    assert re.search(r"hashpartitioning\(Invoice#\d+, share#\d+, 19\)", counted._jdf.queryExecution().executedPlan().toString())
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, baskets.pair_counts(items).collect()))
+    assert sum(row.together for row in counted.collect()) == 1900
+
+
+def test_companions_with_equal_counts_stand_in_byte_order(spark):
+    codes = ["", " a", "10", "9", "B", "a", "a ", "b", "é", "\U0001f381"]
+    lines = [("1", code) for code in reversed(codes)] + [(None, "a"), ("1", None), ("", "a"), ("", "b")]
+    clean = spark.createDataFrame(lines, "Invoice string, StockCode string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # so that the products lie in several ranges
+    try:
+        found = sorted(baskets.bought_together(clean).collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert [r.OtherCode for r in found if r.StockCode == "9"] == [c for c in codes if c != "9"]
+    assert [(r.OtherCode, r.together) for r in found if r.StockCode == "a"][:2] == [("b", 2), ("", 1)]
+
+
 @pytest.fixture(scope="module")
 def forecast(spark):
     from tests.conftest import data_root
