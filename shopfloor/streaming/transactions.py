daily_revenue_stream: add up each batch in one pass

Symptom: daily_revenue_stream cached every batch with all its columns and went over it four times, once for each table of partials and once more for the list of months.
Evidence: On 7.1 million invoice lines the plans held 16 reads of cached lines, 74 aggregates and 55 exchanges in four batches, at 980 CPU seconds per GB.
Fix: Lines are added up once per day, invoice and customer, which gives revenue, lines and both distinct counts; nothing is cached and only needed columns are read. A stream that began with the former tables of partials begins anew from its source files, as its progress is kept in a new folder.
Effect: at 1 GB of input CPU 1268 -> 840 s, shuffle 3.43 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 2.17 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5012 -> 3235 s, shuffle 20.58 -> 21.42 GB, spill 0.40 -> 0.40 GB, read 55.29 -> 13.06 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1117 -> 747 s, shuffle 3.34 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 2.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -92,12 +92,15 @@ def clean_transactions_stream(
 # Revenue per day
 # ---------------------------------------------------------------------------
 
-_DAY_TOTALS = T.StructType([
+_DAY_PARTS = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("Invoice", T.StringType()),
+    T.StructField("CustomerID", T.LongType()),
     T.StructField("revenue", EXACT_SUM_TYPE),
     T.StructField("lines", T.LongType()),
+    T.StructField("month", T.StringType()),
+    T.StructField("batch", T.StringType()),
 ])
-_DAY_INVOICES = T.StructType([T.StructField("Invoice", T.StringType())])
-_DAY_CUSTOMERS = T.StructType([T.StructField("CustomerID", T.LongType())])
 DAILY_REVENUE = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("revenue", T.DoubleType()),
@@ -118,11 +121,12 @@ def daily_revenue(clean: DataFrame) -> DataFrame:
 
 
 class DailyRevenueState:
-    """Per-day partials laid out by calendar month as ``<table>/month=<m>/batch=<id>``.
+    """Partials laid out by calendar month as ``parts/month=<m>/batch=<id>``.
 
-    A batch writes only the months it holds (one file per month, replacing its own
-    partitions if it runs again) and then recomputes and republishes only the days of
-    those months, reading the partials of those months alone. The work per batch
+    Lines are added up per day, invoice and customer, so one pass over a batch gives all that
+    sums and distinct counts need. A batch writes only the months it holds (one file per month,
+    replacing its own partitions if it runs again) and then recomputes and republishes only the
+    days of those months, reading the partials of those months alone. The work per batch
     therefore follows the batch and the history of the months it touches, not the whole
     history; late lines simply touch an earlier month.
     """
@@ -132,71 +136,38 @@ class DailyRevenueState:
         self.root = root.rstrip("/")
         self.ledger = BatchStore(spark, f"{self.root}/ledger")
 
-    def _write(self, table: str, df: DataFrame) -> None:
+    def _write(self, table: str, df: DataFrame, *folders: str) -> None:
         (
             df.repartition("month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch")
+            .partitionBy(*folders)
             .parquet(f"{self.root}/{table}")
         )
 
-    def _read(self, table: str, schema: T.StructType, months: list) -> DataFrame:
-        full = T.StructType(list(schema.fields) + [
-            T.StructField("day", T.DateType()),
-            T.StructField("month", T.StringType()),
-            T.StructField("batch", T.StringType()),
-        ])
-        done = self.ledger.done()
-        df = self.spark.read.schema(full).parquet(f"{self.root}/{table}")
-        return df.filter(F.col("month").isin(months) & F.col("batch").isin(done))
-
-    def record(self, clean: DataFrame, batch: str) -> list:
-        day = (
-            clean.withColumn("day", F.to_date("InvoiceDate"))
-            .withColumn("month", F.date_format("InvoiceDate", "yyyy-MM"))
-            .withColumn("batch", F.lit(batch))
-        )
-        totals = day.groupBy("day", "month", "batch").agg(
+    def record(self, clean: DataFrame, batch: str) -> None:
+        parts = clean.groupBy(F.to_date("InvoiceDate").alias("day"), "Invoice", "CustomerID").agg(
             F.sum(F.col("LineTotal").cast(EXACT_SUM_TYPE)).alias("revenue"), F.count(F.lit(1)).alias("lines")
         )
-        self._write("day_totals", totals)
-        self._write(
-            "day_invoices",
-            day.filter(F.col("Invoice").isNotNull()).select("Invoice", "day", "month", "batch").distinct(),
-        )
-        self._write("day_customers", day.select("CustomerID", "day", "month", "batch").distinct())
+        parts = parts.withColumn("month", F.date_format("day", "yyyy-MM")).withColumn("batch", F.lit(batch))
+        self._write("parts", parts, "month", "batch")
         self.ledger.mark_done(batch)
-        # The months of one batch: a short list, as a batch spans a bounded range of dates.
-        return sorted(r.month for r in totals.select("month").distinct().collect())
 
-    def refresh(self, months: list) -> None:
+    def refresh(self, batch: str) -> None:
+        """Publish the days of all months that ``batch`` has lines of."""
+        parts = self.spark.read.schema(_DAY_PARTS).parquet(f"{self.root}/parts")
+        # A short list, as a batch spans a bounded range of dates.
+        months = [r.month for r in parts.filter(F.col("batch") == batch).select("month").distinct().collect()]
         if not months:
             return
-        totals = self._read("day_totals", _DAY_TOTALS, months).groupBy("day").agg(
-            F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").alias("lines")
-        )
-        invoices = self._read("day_invoices", _DAY_INVOICES, months).groupBy("day").agg(
-            F.count_distinct("Invoice").alias("invoices")
-        )
-        customers = self._read("day_customers", _DAY_CUSTOMERS, months).groupBy("day").agg(
-            F.count_distinct("CustomerID").alias("customers")
-        )
-        rows = (
-            totals.join(invoices, "day", "left")
-            .join(customers, "day", "left")
-            .select(
-                "revenue",
-                "lines",
-                F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
-                F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
-                "day",
-                F.date_format("day", "yyyy-MM").alias("month"),
-            )
+        known = parts.filter(F.col("month").isin(months) & F.col("batch").isin(self.ledger.done()))
+        rows = known.groupBy("day").agg(
+            F.sum("revenue").cast("double").alias("revenue"),
+            F.sum("lines").alias("lines"),
+            F.count_distinct("Invoice").alias("invoices"),
+            F.count_distinct("CustomerID").alias("customers"),
         )
-        rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "month"
-        ).parquet(f"{self.root}/published")
+        self._write("published", rows.withColumn("month", F.date_format("day", "yyyy-MM")), "month")
 
     def published(self) -> DataFrame:
         schema = T.StructType(list(DAILY_REVENUE.fields) + [T.StructField("month", T.StringType())])
@@ -216,18 +187,16 @@ def daily_revenue_stream(
     """Revenue, lines, invoices and customers per calendar day, kept current as lines
     arrive. Day partials are never dropped, so a line dated 30 days (or any time) before
     the latest seen line still updates its day; each batch refreshes only its own days."""
-    state = DailyRevenueState(spark, f"{state_dir}/state")
+    state = DailyRevenueState(spark, f"{state_dir}/days")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_transactions(batch).persist()  # read once for each table of partials
-        try:
-            state.refresh(state.record(clean, f"{batch_id:08d}"))
-        finally:
-            clean.unpersist()
+        name = f"{batch_id:08d}"
+        state.record(clean_transactions(batch), name)
+        state.refresh(name)
 
     lines = read_line_stream(spark, source_dir, files_per_batch)
     _run(
-        lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{state_dir}/_checkpoints/daily")
+        lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{state_dir}/_checkpoints/days")
     )
     return state.published()
 

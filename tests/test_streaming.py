@@ -3,11 +3,13 @@ without double counting."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor import schemas
 from shopfloor.plans import customers, stores
 from shopfloor.sources import tables
 from shopfloor.streaming import customer_state, incremental, transactions
@@ -112,6 +114,43 @@ def test_daily_revenue_of_lines_without_invoice(spark, sf0001):
     assert_same(spark_rows(daily), spark_rows(expected), check_columns=False)
 
 
+def test_daily_revenue_reads_each_line_once(spark, sf0001, tmp_path):
+    raw = _lines(spark, sf0001)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            reads.add(1)
+            yield row
+
+    state = transactions.DailyRevenueState(spark, str(tmp_path))
+    state.record(customers.clean_transactions(spark.createDataFrame(raw.rdd.mapPartitions(counted), raw.schema)), "1")
+    state.refresh("1")
+    assert reads.value == raw.count()
+    assert_same(spark_rows(state.published()), spark_rows(transactions.daily_revenue(customers.clean_transactions(raw))), check_columns=False)
+
+
+def test_daily_revenue_of_odd_batches(spark, tmp_path):
+    """Nothing kept at first, then invoices of several customers and days, repeats, and late lines."""
+    def line(number, invoice, day, customer, price=1.1):
+        return (number, "s", invoice, "p", None, 2, dt.datetime(2023, *day, 23, 59), price, customer, None)
+
+    batches = [
+        [line(0, "C1", (3, 1), 1.0), line(1, "1", (3, 1), None), line(2, "1", (3, 1), float("nan"))],
+        [line(3, "1", (3, 1), 1.0), line(3, "1", (3, 1), 1.0), line(4, "1", (3, 1), 2.0), line(5, "1", (4, 1), 2.0)],
+        [line(6, None, (3, 1), 3.0), line(7, "1", (3, 1), 1.0), line(8, "", (3, 2), 1.0), line(9, None, (2, 28), 1.0)],
+    ]
+    source = str(tmp_path / "source")
+    for lines in batches:
+        spark.createDataFrame(lines, schemas.INVOICE_LINES).coalesce(1).write.mode("append").parquet(source)
+        got = transactions.daily_revenue_stream(spark, source, str(tmp_path / "state"))
+        expected = transactions.daily_revenue(customers.clean_transactions(spark.read.parquet(source)))
+        assert_same(spark_rows(got), spark_rows(expected), check_columns=False)
+    assert {r.day.isoformat(): tuple(r)[1:] for r in got.collect()} == {
+        "2023-02-28": (2.2, 1, 0, 1), "2023-03-01": (11.0, 5, 1, 3), "2023-03-02": (2.2, 1, 1, 1), "2023-04-01": (2.2, 1, 1, 1),
+    }
+
+
 def test_a_batch_updates_only_its_own_customers(spark, sf0001, tmp_path):
     lines = customers.run_clean_transactions(spark, sf0001)
     some = [r.CustomerID for r in lines.select("CustomerID").distinct().orderBy("CustomerID").limit(3).collect()]
